@@ -93,7 +93,10 @@ def refresh_ledger(spark: SparkSession, ledger: DataFrame, feed: DataFrame, acco
     deduped = categorised_and_deduplicated(ledger, feed, accounts, settings)
     deduped.write.mode("overwrite").parquet(stage_dir)
     staged = spark.read.parquet(stage_dir)
+    # Adjustments are ledger rows like any other: their null text is blank too, so
+    # a second refresh over the written ledger changes nothing.
     adjustments = reconcile(staged, balances, accounts, settings).withColumn("id", F.lit(None).cast("long"))
+    adjustments = adjustments.withColumns({c: F.coalesce(F.col(c), F.lit("")) for c in ("account_type", "owner")})
     complete = staged.unionByName(adjustments)
     numbered = assign_ids(complete, ID_ORDER, buckets=settings.id_buckets).select(*REFRESHED_COLUMNS)
     if not write_csv:
