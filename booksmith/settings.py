@@ -50,7 +50,7 @@ class ClassifierSettings:
     test_fraction: float = 0.2
     seed: int = 42
     num_trees: int = 100
-    max_depth: int = 12
+    max_depth: int = 8
     label_separator: str = ":"
     categorical: tuple[str, ...] = ("account", "item", "txn_type", "account_type")
     numeric: tuple[str, ...] = ("signed_amount", "year", "month", "day", "weekday")
