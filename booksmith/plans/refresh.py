@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,17 +57,18 @@ def fold_feed(ledger: DataFrame, feed: DataFrame, accounts: DataFrame,
 
 
 def categorised_and_deduplicated(ledger: DataFrame, feed: DataFrame, accounts: DataFrame,
-                                 settings: RefreshSettings = DEFAULT_SETTINGS) -> DataFrame:
+                                 settings: RefreshSettings = DEFAULT_SETTINGS) -> tuple[DataFrame, DataFrame]:
     """Folded rows with blank categories filled and duplicates removed.
 
     Among unnoted duplicates the survivor is the ledger's row before a feed
     line, then the lowest old id; so a re-import never displaces a
-    hand-set category.
+    hand-set category.  Returns the deduplicated rows and the categorised
+    rows they are computed from.
     """
     rules = learn_rules(ledger, settings)
     folded = fold_feed(ledger, feed, accounts, settings)
     filled = auto_categorise(folded, rules, settings)
-    return dedup_keep_notes(filled, preferred=["_source", "id"]).drop("_source")
+    return dedup_keep_notes(filled, preferred=["_source", "id"]).drop("_source"), filled
 
 
 @dataclass
@@ -90,8 +92,14 @@ def refresh_ledger(spark: SparkSession, ledger: DataFrame, feed: DataFrame, acco
 
     output_dir = output_dir or new_output_dir(spark, "ledger")
     stage_dir = f"{output_dir}/_stage"
-    deduped = categorised_and_deduplicated(ledger, feed, accounts, settings)
-    deduped.write.mode("overwrite").parquet(stage_dir)
+    deduped, categorised = categorised_and_deduplicated(ledger, feed, accounts, settings)
+    # Duplicate removal reads the categorised rows twice (noted rows, and one survivor per
+    # group); caching them for this one write keeps the scans and joins from running twice.
+    categorised.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        deduped.write.mode("overwrite").parquet(stage_dir)
+    finally:
+        categorised.unpersist()
     staged = spark.read.parquet(stage_dir)
     # Adjustments are ledger rows like any other: their null text is blank too, so
     # a second refresh over the written ledger changes nothing.
