@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from booksmith.functions.dates import parse_date
@@ -132,19 +132,18 @@ def missed_late_rows(feed: DataFrame, accounts: DataFrame, ledger: DataFrame,
 def export_overlap(feed: DataFrame) -> DataFrame:
     """Per export file, how many of its lines no earlier export delivered.
 
-    Lines are counted per (transaction, file) with map-side combine; the
-    first file of each transaction then decides which counts are new.
+    Lines are first counted per (transaction, file) with map-side combine, so
+    a transaction has at most one row per file however often it repeats; the
+    first file of each transaction is then found by a window over those few
+    rows, and only that file's count is new.
     """
     key = ["txn_date", "account", "description", "signed_amount"]
     per_file = feed.groupBy(*key, "exported_at", "export_file").agg(F.count(F.lit(1)).alias("n"))
-    first = per_file.groupBy(*key).agg(F.min(F.struct("exported_at", "export_file")).alias("_first"))
-    a = per_file.alias("a")
-    b = first.alias("b")
-    cond = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in key]
-    marked = a.join(b, cond, "inner").select(
-        "a.export_file", "a.exported_at", "a.n",
-        ((F.col("b._first.exported_at") == F.col("a.exported_at"))
-         & (F.col("b._first.export_file") == F.col("a.export_file"))).alias("is_first"))
+    w = Window.partitionBy(*key)
+    first = F.min(F.struct("exported_at", "export_file")).over(w)
+    marked = per_file.withColumn("_first", first).withColumn(
+        "is_first", (F.col("_first.exported_at") == F.col("exported_at"))
+        & (F.col("_first.export_file") == F.col("export_file")))
     return (marked.groupBy("export_file", "exported_at")
             .agg(F.sum("n").alias("n_rows"),
                  F.sum(F.when(F.col("is_first"), F.col("n")).otherwise(F.lit(0))).alias("n_new"))

@@ -51,6 +51,8 @@ class ClassifierSettings:
     seed: int = 42
     num_trees: int = 100
     max_depth: int = 8
+    # How tree models take the categorical fields: "categorical" features or "indicators".
+    tree_encoding: str = "categorical"
     label_separator: str = ":"
     categorical: tuple[str, ...] = ("account", "item", "txn_type", "account_type")
     numeric: tuple[str, ...] = ("signed_amount", "year", "month", "day", "weekday")
