@@ -18,3 +18,9 @@ def parse_money(col: Column | str) -> Column:
     """Displayed money such as ``-$1,234.50``: drop ``$`` and ``,``, keep the sign."""
     c = F.col(col) if isinstance(col, str) else col
     return F.trim(F.translate(c, "$,", "")).try_cast(MONEY)
+
+
+def split_amount(signed: Column | str) -> tuple[Column, Column]:
+    """The signed value as money and its magnitude, the ledger's two amount columns."""
+    s = to_money(signed)
+    return s, F.abs(s)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from booksmith.schemas import ACCOUNT_ATTRIBUTES, MONEY
+from booksmith.functions.money import split_amount
+from booksmith.schemas import ACCOUNT_ATTRIBUTES
 from booksmith.settings import DEFAULT_SETTINGS, RefreshSettings
 
 
@@ -33,13 +34,13 @@ def classify_direction(signed: Column, settings: RefreshSettings = DEFAULT_SETTI
 
 def conform_feed(feed: DataFrame, settings: RefreshSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Feed lines in ledger form, without account attributes."""
-    signed = F.col("signed_amount").cast(MONEY)
+    signed, magnitude = split_amount("signed_amount")
     return feed.select(
         F.lit(None).cast("long").alias("id"),
         "txn_date",
         "account",
         F.col("description").alias("item"),
-        F.abs(signed).alias("amount"),
+        magnitude.alias("amount"),
         signed.alias("signed_amount"),
         classify_direction(signed, settings).alias("txn_type"),
         F.lit("").alias("category"),

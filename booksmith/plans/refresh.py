@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from booksmith.operators.categorise import auto_categorise
 from booksmith.operators.dedup import dedup_keep_notes
-from booksmith.operators.ids import assign_ids
+from booksmith.operators.ids import assign_ids, sort_ledger
 from booksmith.operators.ingest import admit_after, appendable_type, conform_feed, lookback_cutoff
 from booksmith.operators.reconcile import reconcile
 from booksmith.operators.rules import learn_rules
@@ -112,5 +112,5 @@ def refresh_ledger(spark: SparkSession, ledger: DataFrame, feed: DataFrame, acco
         numbered.write.mode("overwrite").parquet(target)
         return RefreshResult(spark.read.parquet(target), target)
     target = f"{output_dir}/ledger.csv"
-    write_ledger_csv(numbered.orderBy("id"), target, REFRESHED_COLUMNS)
+    write_ledger_csv(sort_ledger(numbered, ["id"]), target, REFRESHED_COLUMNS)
     return RefreshResult(read_ledger_csv(spark, target, REFRESHED_COLUMNS), target)

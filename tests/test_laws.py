@@ -103,3 +103,21 @@ def test_refresh_plan_has_no_python_and_no_global_row_window(spark, sf001):
     plan = deduped._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "Window" not in plan
+
+
+def test_standardise_with_training_statistics(spark):
+    from booksmith.operators.features import standardise_features
+
+    train = spark.createDataFrame([(1, 1.0), (2, 3.0)], "id long, signed_amount double")
+    test = spark.createDataFrame([(3, 5.0)], "id long, signed_amount double")
+    z = standardise_features(test, ("signed_amount",), fit_on=train).first().z
+    assert z == 3.0
+
+
+def test_sort_ledger_orders_dates_then_ids(spark):
+    from booksmith.operators.ids import sort_ledger
+
+    df = spark.createDataFrame([(2, dt.date(2023, 1, 2)), (1, None), (0, dt.date(2023, 1, 2)), (3, dt.date(2023, 1, 1))],
+                               "id long, txn_date date")
+    assert [r.id for r in sort_ledger(df).collect()] == [1, 3, 0, 2]
+    assert [r.id for r in sort_ledger(df, ["id"], descending=True).collect()] == [3, 2, 1, 0]
