@@ -148,3 +148,15 @@ def test_balance_stream_equals_batch_snapshot(spark):
     cols = balances.SNAPSHOT_COLUMNS
     assert rows(got, cols) == rows(want, cols)
     assert {r.account for r in got.collect()} == {"Broker & Co", "Loan A"}
+
+
+def test_unfinished_batch_folder_is_ignored(spark, side_tables):
+    ledger, accounts, bal = side_tables
+    run = tempfile.mkdtemp(prefix="incr-")
+    write_exports(f"{run}/in", ["e1.csv"])
+    done = incremental.incremental_refresh(spark, f"{run}/in", f"{run}/store", f"{run}/ck", ledger, accounts, bal)
+    expected = rows(done, REFRESHED_COLUMNS)
+    # A later trigger that failed mid-write leaves a folder without the completion marker.
+    os.makedirs(f"{run}/store/batch=000000000099/ledger.csv")
+    job = incremental.IncrementalRefresh(spark, f"{run}/store", ledger, accounts, bal)
+    assert rows(job.current(), REFRESHED_COLUMNS) == expected
