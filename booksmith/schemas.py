@@ -119,6 +119,7 @@ BALANCES_HEADERS = {"account": "Account", "balance": "Balance", "as_of": "Last U
 
 # Headers of the misclassification report.
 ERROR_REPORT_HEADERS = {
+    "id": "ID",
     "item": "Item",
     "account": "Account",
     "signed_amount": "Real Amount",
