@@ -160,3 +160,21 @@ def test_unfinished_batch_folder_is_ignored(spark, side_tables):
     os.makedirs(f"{run}/store/batch=000000000099/ledger.csv")
     job = incremental.IncrementalRefresh(spark, f"{run}/store", ledger, accounts, bal)
     assert rows(job.current(), REFRESHED_COLUMNS) == expected
+
+
+def test_replayed_trigger_changes_nothing(spark, side_tables):
+    ledger, accounts, bal = side_tables
+    run = tempfile.mkdtemp(prefix="incr-")
+    write_exports(f"{run}/in", ["e1.csv", "e2.csv"])
+    first = incremental.incremental_refresh(spark, f"{run}/in", f"{run}/store", f"{run}/ck", ledger, accounts, bal,
+                                            max_files_per_trigger=1)
+    expected = rows(first, REFRESHED_COLUMNS)
+    # As if the query stopped after writing the last trigger's ledger but before committing it.
+    commits = sorted(int(n) for n in os.listdir(f"{run}/ck/commits") if n.isdigit())
+    os.remove(f"{run}/ck/commits/{commits[-1]}")
+    if os.path.exists(f"{run}/ck/commits/.{commits[-1]}.crc"):
+        os.remove(f"{run}/ck/commits/.{commits[-1]}.crc")
+    again = incremental.incremental_refresh(spark, f"{run}/in", f"{run}/store", f"{run}/ck", ledger, accounts, bal,
+                                            max_files_per_trigger=1)
+    assert rows(again, REFRESHED_COLUMNS) == expected
+    assert sorted(int(n) for n in os.listdir(f"{run}/ck/commits") if n.isdigit()) == commits
