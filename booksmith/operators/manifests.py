@@ -42,10 +42,10 @@ def unmatched_files(drive: DataFrame, local: DataFrame) -> DataFrame:
     """Files on one side only, per folder and exact name, with how many files are behind each."""
     remote = drive.where(~F.col("trashed")).select("folder_id", F.col("title").alias("name"))
     files = local.select("folder_id", "name")
-    cloud_only = remote.join(files.distinct(), ["folder_id", "name"], "left_anti") \
+    cloud_only = remote.join(files, ["folder_id", "name"], "left_anti") \
         .groupBy("folder_id", "name").agg(F.count(F.lit(1)).alias("n_files")) \
         .withColumn("side", F.lit("cloud_only"))
-    local_only = files.join(remote.distinct(), ["folder_id", "name"], "left_anti") \
+    local_only = files.join(remote, ["folder_id", "name"], "left_anti") \
         .groupBy("folder_id", "name").agg(F.count(F.lit(1)).alias("n_files")) \
         .withColumn("side", F.lit("local_only"))
     return cloud_only.unionByName(local_only).select("folder_id", "name", "side", "n_files")
