@@ -131,3 +131,21 @@ def test_manifest_listing(spark):
     assert got == {"Master Ledger.xlsx": dt.datetime(2023, 11, 14, 22, 13, 20),
                    "notes.txt": dt.datetime(2020, 9, 13, 12, 26, 40)}
     assert listings.scan_manifest(spark, folder, "f1").where(F.col("folder_id") != "f1").count() == 0
+
+
+def test_user_ledger_csv_by_header(spark):
+    folder = tempfile.mkdtemp(prefix="ledger-csv-")
+    # A made-up ledger export with columns in another order, blank cells and NaN text.
+    header = ("Item,ID,Date,Account,Amount,Real Amount,Transaction Type,Categories,Categories 2,Note,"
+              "Subscriptions,Return,Account Type,Owner,Statement Day,Pay In Full\n")
+    lines = ['"Shop, The",7,3/4/2023,Card,4.50,-4.50,Expense,NaN,,,True,,Credit,nan,5,false\n',
+             "Gym,,2023-03-05,Card,30,-30,Expense,Health,Membership,,,,Credit,,,\n",
+             "Fee,9,02/30/2023,Card,1,-1,Expense,Bank,Fee,late,false,false,Credit,Ann,,\n"]
+    with open(os.path.join(folder, "ledger.csv"), "w") as fh:
+        fh.write(header + "".join(lines))
+    rows = sorted(csv_files.scan_ledger_csv(spark, folder).collect(), key=lambda r: r.id)
+    assert [r.id for r in rows] == [7, 9]
+    first, second = rows
+    assert (first.item, first.txn_date, first.category, first.owner) == ("Shop, The", dt.date(2023, 3, 4), "", "")
+    assert first.is_subscription is True and first.is_return is False and first.statement_day == 5
+    assert second.txn_date is None and second.note == "late" and second.signed_amount == Decimal("-1.00")
