@@ -30,23 +30,20 @@ def build_session(app_name: str = "booksmith", master: str | None = None,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for lineage cuts and job outputs.
+    """The folder that the driver and all executors share, for staged tables and job outputs.
 
-    It is the folder named by ``spark.checkpoint.dir``.  Only when the
-    setting is absent (a local test session) is a fresh folder made and
-    registered as the checkpoint folder.
+    It is the one named by ``spark.checkpoint.dir``, else the one given to ``setCheckpointDir``.
+    A local session without either gets a temporary folder; a cluster session is refused, because
+    its executors could not read each other's files.
     """
-    conf = spark.sparkContext.getConf()
-    path = conf.get("spark.checkpoint.dir", None)
-    if not path:
-        try:
-            path = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            path = None
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         path = tempfile.mkdtemp(prefix="booksmith-")
-        spark.sparkContext.setCheckpointDir(path)
-        spark.conf.set("spark.checkpoint.dir", path)
+        context.setCheckpointDir(path)
+        path = context.getCheckpointDir()
     return path.rstrip("/")
 
 
