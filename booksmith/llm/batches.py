@@ -8,6 +8,7 @@ or its longest text.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -65,19 +66,27 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+_BYTE_NAMES = mix(np.arange(1, 257, dtype=np.uint64))
+
+
+@lru_cache(maxsize=16)
+def _powers(base: int, count: int) -> np.ndarray:
+    """The first powers of a number, modulo 2**64."""
+    found = np.full(count, base, dtype=np.uint64)
+    found[0] = 1
+    return np.multiply.accumulate(found, out=found)
+
+
 class RangeHash:
     """64-bit hashes of any ranges of a sequence, each in constant time, equal for equal content."""
 
-    def __init__(self, values: np.ndarray, seed: int = 0):
-        values = mix(values.astype(np.uint64) + np.uint64(seed * 2 + 1))
-        power = np.full(len(values) + 1, _BASE, dtype=np.uint64)
-        power[0] = 1
-        np.multiply.accumulate(power, out=power)
-        self._unshift = np.full(len(values) + 1, _INVERSE, dtype=np.uint64)
-        self._unshift[0] = 1
-        np.multiply.accumulate(self._unshift, out=self._unshift)
+    def __init__(self, values: np.ndarray):
+        values = _BYTE_NAMES[values] if values.dtype == np.uint8 else mix(values)
+        # Rounded up, so that blocks of about one size share their powers.
+        count = 1 << len(values).bit_length()
+        self._unshift = _powers(_INVERSE, count)
         self._sums = np.zeros(len(values) + 1, dtype=np.uint64)
-        np.cumsum(values * power[:-1], out=self._sums[1:])
+        np.cumsum(values * _powers(_BASE, count)[:len(values)], out=self._sums[1:])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self._sums[ends] - self._sums[starts]) * self._unshift[starts] + (ends - starts).astype(np.uint64))

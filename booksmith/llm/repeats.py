@@ -62,6 +62,30 @@ def _windows(data: np.ndarray, rows: np.ndarray, window: int) -> tuple[np.ndarra
     return words, firsts, starts, text
 
 
+def _stretches(words: np.ndarray, firsts: np.ndarray, starts: np.ndarray, text: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where a text's windows change their symbol, and the symbols from there on."""
+    symbols = _window_symbols(words, firsts[:-1][np.diff(firsts) > 0], starts, window)
+    new = np.ones(len(starts), dtype=bool)
+    new[1:] = (symbols[1:] != symbols[:-1]) | (text[1:] != text[:-1])
+    heads = np.flatnonzero(new)
+    return heads, symbols[heads].view(np.int64)
+
+
+def window_symbols(text: Column, window: int) -> Column:
+    """The symbols (array of bigint) under which a text's windows are filed, one for each stretch of windows."""
+    @F.arrow_udf("array<bigint>")
+    def filed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            parts = [pa.array([], pa.list_(pa.int64()))]
+            for data, rows in text_blocks(texts):
+                words, firsts, starts, text = _windows(data, rows, window)
+                heads, symbols = _stretches(words, firsts, starts, text, window) if len(starts) else (starts, starts)
+                parts.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(text[heads], np.arange(len(rows))), pa.int32()), pa.array(symbols, pa.int64())))
+            yield pa.concat_arrays(parts)
+
+    return filed(text)
+
+
 def window_stretches(text: Column, window: int) -> Column:
     """A text's windows, in stretches that share a symbol: `symbol`, first `start`, and the `windows`' hashes."""
     kind = pa.struct([("symbol", pa.int64()), ("start", pa.int32()), ("windows", pa.list_(pa.int64()))])
@@ -75,18 +99,26 @@ def window_stretches(text: Column, window: int) -> Column:
                 if not len(starts):
                     parts.append(pa.array([[]] * (len(rows) - 1), pa.list_(kind)))
                     continue
-                symbols = _window_symbols(words, firsts[:-1][np.diff(firsts) > 0], starts, window)
-                new = np.ones(len(starts), dtype=bool)
-                new[1:] = (symbols[1:] != symbols[:-1]) | (text[1:] != text[:-1])
-                heads = np.flatnonzero(new)
+                heads, symbols = _stretches(words, firsts, starts, text, window)
                 windows = pa.ListArray.from_arrays(pa.array(np.append(heads, len(starts)), pa.int32()), pa.array(RangeHash(words)(starts, starts + window).view(np.int64)))
-                found = pa.StructArray.from_arrays([pa.array(symbols[heads].view(np.int64)), pa.array((starts - firsts[text])[heads], pa.int32()), windows], fields=list(kind))
+                found = pa.StructArray.from_arrays([pa.array(symbols), pa.array((starts - firsts[text])[heads], pa.int32()), windows], fields=list(kind))
                 parts.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(text[heads], np.arange(len(rows))), pa.int32()), found))
             yield pa.concat_arrays(parts)
 
     return stretches(text)
 
 
+def _seen_before(values: np.ndarray) -> np.ndarray:
+    """The places whose value also stands earlier."""
+    in_order = np.sort(values)
+    twice = np.unique(in_order[1:][in_order[1:] == in_order[:-1]])
+    if not len(twice):
+        return twice.astype(np.int64)
+    places = np.flatnonzero(twice[np.minimum(np.searchsorted(twice, values), len(twice) - 1)] == values)
+    first = np.unique(values[places], return_index=True)[1]
+    return np.delete(places, first)
+
+
 def without_windows(text: Column, starts: Column, window: int) -> Column:
     """The text's words less those in the windows at `starts` or in a window that starts earlier in the text.
 
@@ -101,9 +133,7 @@ def without_windows(text: Column, starts: Column, window: int) -> Column:
                 repeated = np.zeros(len(words) + 1, dtype=np.int64)
                 if len(begins):
                     hashes = RangeHash(words)(begins, begins + window)
-                    order = np.lexsort((hashes, text))
-                    again = order[1:][(hashes[order][1:] == hashes[order][:-1]) & (text[order][1:] == text[order][:-1])]
-                    repeated[begins[again]] = 1
+                    repeated[begins[_seen_before(hashes + text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))]] = 1
                 for i in range(len(rows) - 1):
                     if (elsewhere := removed[row + i]).is_valid:
                         repeated[firsts[i] + elsewhere.values.to_numpy()] = 1
@@ -136,7 +166,8 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     # Tells rows apart that share an id but not a text.
     tag = F.pmod(F.xxhash64("text"), F.lit(1 << 31)).cast("int")
     stretches = docs.select(rank.alias("rank"), tag.alias("tag"), F.inline(window_stretches(F.col("text"), window)))
-    symbols = staged(stretches.groupBy("symbol").count().where("count > 1").select("symbol"), "symbols")
+    filed = docs.select(F.explode(window_symbols(F.col("text"), window)).alias("symbol"))
+    symbols = staged(filed.groupBy("symbol").count().where("count > 1").select("symbol"), "symbols")
     places = (stretches.join(broadcast_if_small(symbols, SYMBOLS_BROADCAST), "symbol")
               .select("rank", "tag", "start", F.posexplode("windows").alias("offset", "words"))
               .select("rank", "tag", (F.col("start") + F.col("offset")).alias("start"), "words"))
