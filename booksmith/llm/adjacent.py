@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Documents that are ordered together, about, and how many such ranges there are at most.
-RANGE_ROWS, MOST_RANGES = 4_000, 10_000
+RANGE_ROWS, MOST_RANGES = 500, 10_000
 
 
 def range_of(value: Column, cuts: list) -> Column:

@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Gives every linked node the least node that it can reach.
 
     `links` has two columns of one orderable type, in any order and with repeats; rows with a null
-    are ignored. Returns one row per node that has a link to another: `node`, `root`. The links are
+    are ignored. Returns one row per node that has a link to another, roots included: `node`, `root`. The links are
     rewired in turn towards the least neighbour among all and among the smaller neighbours of each
     node, until every component is a star around its root; that takes about log(size) rounds.
     """
@@ -37,4 +37,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         stars = staged(near.select("node", F.col("least").alias("other"))
                        .unionByName(near.where("other > least").select(F.col("other").alias("node"), F.col("least").alias("other")))
                        .distinct(), "links")
-    return stars.select("node", F.col("other").alias("root"))
+    rooted = stars.select("node", F.col("other").alias("root"))
+    return rooted.unionByName(rooted.select(F.col("root").alias("node"), "root").distinct())
