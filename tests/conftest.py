@@ -1,10 +1,12 @@
 import os
 import sys
-import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+sys.path.insert(0, ROOT)
+# Python workers import the package too.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
 
 
 @pytest.fixture(scope="session")
@@ -22,10 +24,6 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="booksmith-test-")
-        session.sparkContext.setCheckpointDir(path)
-        session.conf.set("spark.checkpoint.dir", path)
     yield session
     session.stop()
 
