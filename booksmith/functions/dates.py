@@ -22,7 +22,8 @@ def parse_date(col: Column | str, data_type: T.DataType | None = None) -> Column
     if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
         return F.to_date(c)
     text = c.cast("string")
-    return F.coalesce(F.try_to_date(text, US_DATE_PATTERN),
+    # The parser alone would take 001/2/2023 for a date.
+    return F.coalesce(F.when(text.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"), F.try_to_date(text, US_DATE_PATTERN)),
                       F.try_to_date(text, ISO_DATE_PATTERN))
 
 

@@ -90,19 +90,13 @@ def assign_ledger_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _current_ledger(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Ledger rows of known accounts with current attributes, duplicates removed."""
-    accounts = tables.read_accounts(spark, tables_dir)
-    ledger = tables.read_ledger(spark, tables_dir)
-    attrs = tables.account_attributes(accounts)
-    current = ledger.drop("account_type", "owner", "statement_day", "pay_in_full") \
-        .join(attrs, "account", "inner")
-    return dedup.dedup_keep_notes(current, preferred=["id"]), accounts
+    """The ledger without repeated transactions, and the accounts."""
+    return dedup.dedup_keep_notes(tables.read_ledger(spark, tables_dir), preferred=["id"]), tables.read_accounts(spark, tables_dir)
 
 
 def account_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Booked total of each investment and loan account after cleaning and dedup."""
-    current, _ = _current_ledger(spark, tables_dir)
-    return reconcile.account_totals(current).select("account", "account_type", "n_rows", "booked_total")
+    return reconcile.account_totals(*_current_ledger(spark, tables_dir)).select("account", "account_type", "n_rows", "booked_total")
 
 
 def reconcile_balances(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,13 +50,13 @@ def unknown_account_rows(ledger: DataFrame, feed: DataFrame, accounts: DataFrame
     known = accounts.select("account")
 
     def summarise(rows: DataFrame, source: str) -> DataFrame:
-        return (rows.select("account", "txn_date", "signed_amount")
-                .join(known, "account", "left_anti")
-                .groupBy("account")
+        # Summed before the join, so that a busy account is one row there.
+        return (rows.groupBy("account")
                 .agg(F.count(F.lit(1)).alias("n_rows"),
                      F.sum("signed_amount").cast(MONEY).alias("total"),
                      F.min("txn_date").alias("first_date"),
                      F.max("txn_date").alias("last_date"))
+                .join(known, "account", "left_anti")
                 .select(F.lit(source).alias("source"), "account", "n_rows", "total", "first_date", "last_date"))
 
     return summarise(ledger, "ledger").unionByName(summarise(feed, "feed"))
@@ -99,18 +99,19 @@ ATTRIBUTES = ["account_type", "owner", "statement_day", "pay_in_full"]
 def attribute_drift(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     """Rows per (account, attribute) whose stored value differs from the current metadata.
 
-    One aggregation per account (map-side combined, so a busy account is no
-    hotspot) counts all four attributes, then the counts are unpivoted.
+    Rows are counted per account and stored attributes before they meet the
+    metadata, so a busy account is a few rows in the join.
     """
     current = accounts.select("account", *[F.col(c).alias(f"_cur_{c}") for c in ATTRIBUTES])
-    joined = ledger.select("account", *ATTRIBUTES).join(current, "account", "inner")
+    stored = ledger.groupBy("account", *ATTRIBUTES).agg(F.count("*").alias("_rows"))
+    joined = stored.join(current, "account", "inner")
 
     def differs(c: str) -> Column:
         if c in ("account_type", "owner"):
             return blank_text(F.col(c), ()) != blank_text(F.col(f"_cur_{c}"), ())
         return ~F.col(c).eqNullSafe(F.col(f"_cur_{c}"))
 
-    counts = joined.groupBy("account").agg(*[F.sum(differs(c).cast("long")).alias(c) for c in ATTRIBUTES])
+    counts = joined.groupBy("account").agg(*[F.sum(F.when(differs(c), F.col("_rows")).otherwise(0)).alias(c) for c in ATTRIBUTES])
     stacked = counts.unpivot("account", ATTRIBUTES, "attribute", "n_rows")
     return stacked.where(F.col("n_rows") > 0)
 
@@ -122,9 +123,10 @@ def missed_late_rows(feed: DataFrame, accounts: DataFrame, ledger: DataFrame,
     appendable = accounts.where(F.col("account_type") != settings.excluded_feed_account_type).select("account")
     candidates = (feed.where(F.col("txn_date").isNotNull() & (F.col("txn_date") <= cutoff)
                              & F.col("signed_amount").isNotNull())
-                  .join(appendable, "account", "inner")
                   .groupBy("txn_date", "account", "description", "signed_amount")
-                  .agg(F.count(F.lit(1)).alias("n_feed_rows")))
+                  .agg(F.count(F.lit(1)).alias("n_feed_rows"))
+                  .join(appendable, "account", "left_semi")
+                  .select("txn_date", "account", "description", "signed_amount", "n_feed_rows"))
     booked = ledger.select("txn_date", "account", F.col("item").alias("description"), "signed_amount")
     return candidates.join(booked, ["txn_date", "account", "description", "signed_amount"], "left_anti")
 

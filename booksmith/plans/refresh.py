@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,24 +50,29 @@ def fold_feed(ledger: DataFrame, feed: DataFrame, accounts: DataFrame,
     attrs = account_attributes(accounts)
     joined = history.unionByName(recent).join(attrs, "account", "inner") \
         .where((F.col("_source") == 0) | appendable_type(settings))
-    blanked = {c: F.coalesce(F.col(c), F.lit("")) for c in ("account_type", "owner")}
+    blanked = {c: F.coalesce(F.col(c), F.lit("")) for c, kind in joined.dtypes if kind == "string"}
     return joined.select(*[blanked[c].alias(c) if c in blanked else F.col(c)
                            for c in REFRESHED_COLUMNS], "_source")
 
 
 def categorised_and_deduplicated(ledger: DataFrame, feed: DataFrame, accounts: DataFrame,
-                                 settings: RefreshSettings = DEFAULT_SETTINGS) -> tuple[DataFrame, DataFrame]:
+                                 settings: RefreshSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Folded rows with blank categories filled and duplicates removed.
 
     Among unnoted duplicates the survivor is the ledger's row before a feed
     line, then the lowest old id; so a re-import never displaces a
-    hand-set category.  Returns the deduplicated rows and the categorised
-    rows they are computed from.
+    hand-set category.
     """
     rules = learn_rules(ledger, settings)
     folded = fold_feed(ledger, feed, accounts, settings)
     filled = auto_categorise(folded, rules, settings)
-    return dedup_keep_notes(filled, preferred=["_source", "id"]).drop("_source"), filled
+    return dedup_keep_notes(filled, preferred=["_source", "id"]).drop("_source")
+
+
+def _folder(spark: SparkSession, path: str):
+    """The file system that holds a path, and the path as that file system takes it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
 
 
 @dataclass
@@ -80,37 +84,34 @@ class RefreshResult:
 def refresh_ledger(spark: SparkSession, ledger: DataFrame, feed: DataFrame, accounts: DataFrame,
                    balances: DataFrame, output_dir: str | None = None,
                    settings: RefreshSettings = DEFAULT_SETTINGS,
-                   write_csv: bool = True) -> RefreshResult:
+                   write_csv: bool = True, replace: bool = False) -> RefreshResult:
     """Run the whole refresh and write the new ledger to a folder of its own.
 
     The previous ledger is never overwritten: the new one goes to
     ``output_dir`` (a fresh folder under the shared folder by default), so a
-    failed run leaves the old ledger in place.  Returns the written ledger
-    read back, typed, and the folder.
+    failed run leaves the old ledger in place.  A folder that already holds a
+    ledger is refused unless ``replace`` is set, as a repeated stream batch
+    does with its own folder.  Returns the written ledger read back, typed,
+    and the folder.
     """
     from booksmith.sources.csv_files import read_ledger_csv, write_ledger_csv
 
     output_dir = output_dir or new_output_dir(spark, "ledger")
-    stage_dir = f"{output_dir}/_stage"
-    deduped, categorised = categorised_and_deduplicated(ledger, feed, accounts, settings)
-    # Duplicate removal reads the categorised rows twice (noted rows, and one survivor per
-    # group); caching them for this one write keeps the scans and joins from running twice.
-    categorised.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        deduped.write.mode("overwrite").parquet(stage_dir)
-    finally:
-        categorised.unpersist()
+    target = f"{output_dir}/{'ledger.csv' if write_csv else 'ledger.parquet'}"
+    if not replace and _folder(spark, target)[0].exists(_folder(spark, target)[1]):
+        raise ValueError(f"{target} already holds a ledger")
+    stage_dir = new_output_dir(spark, "refresh-stage")
+    categorised_and_deduplicated(ledger, feed, accounts, settings).write.parquet(stage_dir)
     staged = spark.read.parquet(stage_dir)
-    # Adjustments are ledger rows like any other: their null text is blank too, so
-    # a second refresh over the written ledger changes nothing.
     adjustments = reconcile(staged, balances, accounts, settings).withColumn("id", F.lit(None).cast("long"))
-    adjustments = adjustments.withColumns({c: F.coalesce(F.col(c), F.lit("")) for c in ("account_type", "owner")})
     complete = staged.unionByName(adjustments)
     numbered = assign_ids(complete, ID_ORDER, buckets=settings.id_buckets).select(*REFRESHED_COLUMNS)
     if not write_csv:
-        target = f"{output_dir}/ledger.parquet"
         numbered.write.mode("overwrite").parquet(target)
+    else:
+        write_ledger_csv(sort_ledger(numbered, ["id"]), target, REFRESHED_COLUMNS)
+    files, path = _folder(spark, stage_dir)
+    files.delete(path, True)
+    if not write_csv:
         return RefreshResult(spark.read.parquet(target), target)
-    target = f"{output_dir}/ledger.csv"
-    write_ledger_csv(sort_ledger(numbered, ["id"]), target, REFRESHED_COLUMNS)
     return RefreshResult(read_ledger_csv(spark, target, REFRESHED_COLUMNS), target)

@@ -55,5 +55,12 @@ class ClassifierSettings:
     tree_encoding: str = "categorical"
     label_separator: str = ":"
     categorical: tuple[str, ...] = ("account", "item", "txn_type", "account_type")
+    # Fields with an open-ended number of values, and the buckets that each is hashed into.
+    hashed: tuple[str, ...] = ("account", "item")
+    hash_buckets: int = 512
+    # Partitions of the training rows, and each tree task's memory for split statistics: both
+    # decide what the trees see together, so they don't follow the machine.
+    training_partitions: int = 32
+    tree_memory_mb: int = 32
     numeric: tuple[str, ...] = ("signed_amount", "year", "month", "day", "weekday")
     extra_models: tuple[str, ...] = field(default=("decision_tree", "logistic"))

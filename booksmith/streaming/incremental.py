@@ -46,7 +46,7 @@ class IncrementalRefresh:
 
     def fold(self, batch: DataFrame, batch_id: int) -> None:
         refresh_ledger(self.spark, self.ledger_before(batch_id), batch, self.accounts, self.balances,
-                       output_dir=batch_folder(self.store, batch_id), settings=self.settings)
+                       output_dir=batch_folder(self.store, batch_id), settings=self.settings, replace=True)
 
     def current(self) -> DataFrame:
         """The stored ledger as of the last committed batch (the initial ledger if none)."""
