@@ -112,7 +112,7 @@ def read_error_reports(spark: SparkSession, path: str, fields: list[tuple[str, T
 
 # ---------------------------------------------------------------- user files, bound by header
 
-def _file_headers(spark: SparkSession, path: str, glob: str) -> list[tuple[str, list[str]]]:
+def _file_headers(spark: SparkSession, path: str | list[str], glob: str) -> list[tuple[str, list[str]]]:
     """Distinct header lines of the CSV files under ``path`` and the files that use each.
 
     The first line of every file is cut out on the executors; only the
@@ -126,9 +126,9 @@ def _file_headers(spark: SparkSession, path: str, glob: str) -> list[tuple[str,
     return [(r["header"].rstrip("\r").lstrip("﻿"), list(r["paths"])) for r in grouped]
 
 
-def read_csv_by_header(spark: SparkSession, path: str, headers: dict[str, str],
+def read_csv_by_header(spark: SparkSession, path: str | list[str], headers: dict[str, str],
                        glob: str = "*.csv", with_file: bool = False) -> DataFrame:
-    """All CSV files under ``path`` as one table of text columns named by ``headers``.
+    """All CSV files under ``path`` (or in a list of paths) as one table of text columns named by ``headers``.
 
     Columns are found by header name in each file, so exports with reordered
     columns are read correctly; a file lacking a column raises an error.
@@ -148,6 +148,8 @@ def read_csv_by_header(spark: SparkSession, path: str, headers: dict[str, str],
         parts.append(df.select(*cols))
     if not parts:
         schema = T.StructType([T.StructField(n, T.StringType()) for n in headers])
+        if with_file:
+            schema = schema.add("_file_name", T.StringType()).add("_file_time", T.TimestampType())
         return spark.createDataFrame([], schema)
     return reduce(lambda a, b: a.unionByName(b), parts)
 
@@ -168,16 +170,17 @@ def scan_balances(spark: SparkSession, path: str) -> DataFrame:
     return reject_repeated(df, "account", "balances")
 
 
-def scan_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Every bank export CSV under ``path`` as one typed table, overlaps included.
+def scan_feed(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Every bank export CSV under ``path`` (or in a list of paths) as one typed table, overlaps included.
 
     ``export_file`` is the file name and ``exported_at`` its modification time.
+    A blank description is "", since a CSV file doesn't tell it from a null.
     """
     from booksmith.sources.tables import clean_feed
 
     raw = read_csv_by_header(spark, path, FEED_HEADERS, with_file=True)
     raw = raw.withColumnRenamed("_file_name", "export_file").withColumnRenamed("_file_time", "exported_at")
-    return clean_feed(raw)
+    return clean_feed(raw.withColumn("description", F.coalesce("description", F.lit(""))))
 
 
 def scan_ledger_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -20,7 +20,7 @@ from booksmith.schemas import REFRESHED_COLUMNS
 from booksmith.settings import DEFAULT_SETTINGS, RefreshSettings
 from booksmith.sources.csv_files import read_ledger_csv
 from booksmith.sources.tables import clean_ledger
-from booksmith.streaming.sources import export_stream
+from booksmith.streaming.sources import fold_exports
 from booksmith.streaming.store import batch_folder, committed_batches
 
 LEDGER_FILE = "ledger.csv"
@@ -68,10 +68,5 @@ def incremental_refresh(spark: SparkSession, feed_dir: str, store: str, checkpoi
     the query stops.  Call again later to fold files that arrived since.
     """
     job = IncrementalRefresh(spark, store, initial_ledger, accounts, balances, settings)
-    query = (export_stream(spark, feed_dir, max_files_per_trigger).writeStream
-             .foreachBatch(job.fold)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    fold_exports(spark, feed_dir, checkpoint, job.fold, max_files_per_trigger).awaitTermination()
     return job.current()

@@ -12,7 +12,7 @@ from booksmith.plans.refresh import refresh_ledger
 from booksmith.schemas import LEDGER_SCHEMA, REFRESHED_COLUMNS
 from booksmith.sources import tables
 from booksmith.streaming import balances, incremental, transactions
-from booksmith.streaming.sources import export_stream
+from booksmith.streaming.sources import fold_exports
 
 HEADER = "Date,Account,Description,Category,Tags,Amount\n"
 
@@ -65,9 +65,7 @@ def test_export_stream_reads_files_with_names_and_times(spark):
     folder = tempfile.mkdtemp(prefix="exports-")
     write_exports(folder, ["e1.csv"])
     seen = []
-    q = (export_stream(spark, folder).writeStream.foreachBatch(lambda df, i: seen.extend(df.collect()))
-         .option("checkpointLocation", folder + "-ck").trigger(availableNow=True).start())
-    q.awaitTermination()
+    fold_exports(spark, folder, folder + "-ck", lambda feed, i: seen.extend(feed.collect())).awaitTermination()
     assert {r.export_file for r in seen} == {"e1.csv"}
     assert {r.description for r in seen} == {"Cafe", "Shop, Inc", "Payment"}
     assert all(r.exported_at == dt.datetime.fromtimestamp(1_700_000_000, dt.timezone.utc).replace(tzinfo=None)
@@ -91,6 +89,20 @@ def test_one_trigger_equals_batch_refresh(spark, side_tables):
     assert rows(streamed, REFRESHED_COLUMNS) == rows(expected, REFRESHED_COLUMNS)
 
 
+def test_reordered_export_and_blank_description_are_folded(spark, side_tables):
+    ledger, accounts, bal = side_tables
+    run = tempfile.mkdtemp(prefix="incr-")
+    write_exports(f"{run}/in", ["e1.csv"])
+    # A made-up export of a bank that changed the order of its columns.
+    with open(f"{run}/in/e 4.csv", "w") as fh:
+        fh.write("Amount,Tags,Category,Description,Account,Date\n-7,,,,Card,2024-06-20\n")
+    got = incremental.incremental_refresh(spark, f"{run}/in", f"{run}/store", f"{run}/ck", ledger, accounts, bal,
+                                          max_files_per_trigger=1)
+    last = got.where("txn_date = '2024-06-20'").collect()
+    assert [(r.account, r.item, float(r.signed_amount)) for r in last] == [("Card", "", -7.0)]
+    assert got.where("item = 'Shop, Inc'").count() == 1
+
+
 def test_restart_folds_only_new_files(spark, side_tables):
     ledger, accounts, bal = side_tables
     run = tempfile.mkdtemp(prefix="incr-")
