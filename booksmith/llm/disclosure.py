@@ -94,15 +94,20 @@ def revealing_terms(docs: DataFrame, least_share: float = 0.9, least_contexts: i
                     .select("doc_id", F.inline(F.transform("spans", context))), "values")
     pairs = (beside.select("doc_id", "value", "nearest", F.explode("terms").alias("term")).groupBy("value", "term")
              .agg(F.count_distinct("nearest").alias("contexts"), F.count_distinct("doc_id").alias("together")).where(F.col("contexts") >= least_contexts))
-    pairs = staged(pairs, "pairs")
+    value_docs = beside.groupBy("value").agg(F.count_distinct("doc_id").alias("value_docs"))
+    beside_docs = beside.select("doc_id", F.explode("terms").alias("term")).groupBy("term").agg(F.count_distinct("doc_id").alias("beside_docs"))
+    own = -F.log(F.col("value_docs") / F.lit(docs.count()))
+
+    def telling(term_docs: str) -> Column:
+        return (own > 0) & (F.log(F.col("together") / F.col(term_docs)) + own >= least_share * own)
+
+    # A term stands in no fewer documents than it does beside values, so common words go without being counted.
+    pairs = staged(pairs.join(value_docs, "value").join(beside_docs, "term").where(telling("beside_docs")), "pairs")
     if pairs.isEmpty():
         return pairs.select("term")
     wanted = broadcast_if_small(staged(pairs.select("term").distinct(), "terms"))
     term_docs = docs.select(F.explode(_terms(F.col("text"))).alias("term")).join(wanted, "term").groupBy("term").agg(F.count("*").alias("term_docs"))
-    value_docs = beside.groupBy("value").agg(F.count_distinct("doc_id").alias("value_docs"))
-    own = -F.log(F.col("value_docs") / F.lit(docs.count()))
-    mutual = F.log(F.col("together") / F.col("term_docs")) + own
-    return pairs.join(term_docs, "term").join(value_docs, "value").where((own > 0) & (mutual >= least_share * own)).select("term").distinct()
+    return pairs.join(term_docs, "term").where(telling("term_docs")).select("term").distinct()
 
 
 def find_disclosures(docs: DataFrame, least_share: float = 0.9, least_contexts: int = 3) -> DataFrame:
