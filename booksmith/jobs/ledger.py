@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from booksmith.operators import categorise, dedup, ids, ingest, reconcile, rules
 from booksmith.plans import refresh as refresh_plan
 from booksmith.schemas import LEDGER_COLUMNS, REFRESHED_COLUMNS
-from booksmith.sources import tables
+from booksmith.sources import csv_files, tables
 
 
 def load_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,3 +116,14 @@ def refresh_ledger(spark: SparkSession, tables_dir: str, output_dir: str | None
         output_dir=output_dir,
     )
     return result.ledger.select(*REFRESHED_COLUMNS)
+
+
+def refresh_from_files(spark: SparkSession, ledger: DataFrame, exports: str, accounts: str, balances: str,
+                       output_dir: str | None = None) -> DataFrame:
+    """The full refresh from folders of CSV files, as banks and workbooks export them.
+
+    Columns are found by their headers in every file; a file that lacks one fails the refresh.
+    """
+    result = refresh_plan.refresh_ledger(spark, ledger, csv_files.scan_feed(spark, exports), csv_files.scan_accounts(spark, accounts),
+                                         csv_files.scan_balances(spark, balances), output_dir=output_dir)
+    return result.ledger.select(*REFRESHED_COLUMNS)

@@ -62,10 +62,22 @@ READ_OPTIONS = {
 _FIELD_TYPES = dict(REFRESHED_FIELDS)
 
 
+def _escaped(text: F.Column) -> F.Column:
+    """A text that looks like the null token gets one more backslash, which reading takes away."""
+    return F.regexp_replace(text, r"\A(\\+N)\z", r"\\$1")
+
+
+def _read_back(header: str, data_type: T.DataType) -> F.Column:
+    text = F.col(header)
+    return F.regexp_replace(text, r"\A\\(\\+N)\z", "$1") if isinstance(data_type, T.StringType) else text
+
+
 def write_csv(df: DataFrame, path: str, headers: dict[str, str], columns: list[str],
               partition_by: list[str] | None = None) -> None:
     """Overwrite ``path`` as a whole with headed CSV files, columns renamed to ``headers``."""
-    out = df.select(*[F.col(c).alias(headers.get(c, c)) for c in columns + (partition_by or [])])
+    texts = {name for name, kind in df.dtypes if kind == "string"}
+    out = df.select(*[(_escaped(F.col(c)) if c in texts else F.col(c)).alias(headers.get(c, c)) for c in columns],
+                    *(partition_by or []))
     writer = out.write.mode("overwrite").options(**WRITE_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -78,7 +90,7 @@ def read_written_csv(spark: SparkSession, path: str, headers: dict[str, str],
     schema = T.StructType([T.StructField(headers.get(n, n), t) for n, t in fields])
     df = (spark.read.options(**READ_OPTIONS).option("enforceSchema", "false")
           .schema(schema).csv(path))
-    return df.select(*[F.col(headers.get(n, n)).alias(n) for n, _ in fields])
+    return df.select(*[_read_back(headers.get(n, n), t).alias(n) for n, t in fields])
 
 
 def write_ledger_csv(ledger: DataFrame, path: str, columns: list[str]) -> None:
@@ -107,7 +119,7 @@ def read_error_reports(spark: SparkSession, path: str, fields: list[tuple[str, T
     schema = T.StructType([T.StructField(ERROR_REPORT_HEADERS.get(n, n), t) for n, t in fields]
                           + [T.StructField("model", T.StringType())])
     df = spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
-    return df.select("model", *[F.col(ERROR_REPORT_HEADERS.get(n, n)).alias(n) for n, _ in fields])
+    return df.select("model", *[_read_back(ERROR_REPORT_HEADERS.get(n, n), t).alias(n) for n, t in fields])
 
 
 # ---------------------------------------------------------------- user files, bound by header

@@ -1,13 +1,18 @@
 """Dates, times and hot accounts at the edges; outputs that must not be replaced."""
 
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
 from booksmith.functions.dates import parse_date
+from booksmith.functions.html import element_text
 from booksmith.functions.times import parse_modified_time
 from booksmith.jobs import ledger
-from booksmith.operators import quality
+from booksmith.operators import features, ids, quality
+from booksmith.schemas import ACCOUNTS_HEADERS, BALANCES_HEADERS, FEED_HEADERS, REFRESHED_COLUMNS
 from booksmith.session import shared_dir
+from booksmith.sources import csv_files, tables
 
 
 def test_month_and_day_have_two_digits_at_most(spark):
@@ -37,3 +42,50 @@ def test_drift_counts_rows(spark):
     current = spark.createDataFrame([("a", "Cash", "x", 2, True), ("b", "Loan", None, 1, None)], stored.schema)
     got = {(r["account"], r["attribute"]): r["n_rows"] for r in quality.attribute_drift(stored, current).collect()}
     assert got == {("a", "owner"): 1, ("a", "statement_day"): 3}
+
+
+def test_text_of_an_element_goes_on_after_inner_tags_of_its_name(spark):
+    cells = ["<div class=\"x\"><div>Fidelity</div> Roth</div><div>no</div>", "<td class='y'></td><td class=\"a x\">One <b>two</b></td>",
+             "<div class=\"x\"><div>never closed</div>", "<p class=\"z\">other</p>", "<div class=\"x\">" + "<i>a</i> " * 5000 + "</div>"]
+    got = [r[0] for r in spark.createDataFrame([(c,) for c in cells], "t string").select(element_text(F.col("t"), "x")).collect()]
+    assert got == ["Fidelity Roth", "One two", "never closed", None, ("a " * 5000).strip()]
+
+
+def test_text_that_looks_like_a_null_survives_csv(spark):
+    folder = tempfile.mkdtemp(prefix="csv-") + "/balances"
+    names = ["\\N", "\\\\N", None, "", "N", "a\\N"]
+    rows = spark.createDataFrame([(n,) for n in names], "account string").selectExpr("account", "1.5 balance", "date'2024-01-01' as_of")
+    csv_files.write_balances_csv(rows, folder)
+    back = csv_files.read_balances_csv(spark, folder, [(f.name, f.dataType) for f in rows.schema])
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
+
+
+def test_levels_are_numbered_and_numbers_scaled_by_hand_worked_values(spark):
+    rows = spark.createDataFrame([(1, "shop b", 1.0, 5), (2, "shop a", 3.0, 5), (3, "é", None, 5), (4, None, 5.0, 5), (5, "sh", 3.0, 5), (6, "shop b", 3.0, 5)],
+                                 "id long, item string, x double, y int")
+    levels = {r.id: r.idx for r in features.one_hot_features(rows, ("item",)).collect()}
+    assert levels == {1: 1, 6: 1, 2: 0, 3: 2}
+    z = {(r.id, r.feature): r.z for r in features.standardise_features(rows, ("x", "y")).collect()}
+    assert z[1, "x"] == pytest.approx(-(2.5 ** 0.5)) and z[2, "x"] == 0 and z[3, "x"] is None and {z[i, "y"] for i in range(1, 7)} == {0}
+
+
+def test_rows_without_a_date_are_numbered_first_and_densely(spark):
+    rows = spark.range(3000).selectExpr("id", "if(id % 10 = 0, date'2024-01-01', null) txn_date", "concat('i', id % 700) item")
+    got = ids.assign_ids(rows, ["item"]).collect()
+    assert sorted(r.id for r in got) == list(range(3000))
+    assert max(r.id for r in got if r.txn_date is None) == 2699
+
+
+def test_refresh_from_files_equals_refresh_from_tables(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="books-")
+    feed = tables.read_feed(spark, sf001)
+    inputs = [("feed", feed, FEED_HEADERS), ("accounts", tables.read_accounts(spark, sf001), ACCOUNTS_HEADERS),
+              ("balances", tables.read_balances(spark, sf001), BALANCES_HEADERS)]
+    for name, rows, headers in inputs:
+        # Columns in reverse order.
+        (rows.select(*[F.col(c).alias(h) for c, h in reversed(headers.items())])
+         .write.options(header=True, escape='"', nullValue="", emptyValue="",
+                             ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(f"{folder}/{name}"))
+    got = ledger.refresh_from_files(spark, tables.read_ledger(spark, sf001), *[f"{folder}/{n}" for n, _, _ in inputs])
+    want = ledger.refresh_ledger(spark, sf001).select(*REFRESHED_COLUMNS)
+    assert got.count() == want.count() and got.exceptAll(want).isEmpty()
