@@ -26,6 +26,8 @@ from booksmith.llm.batches import text_blocks
 REMEMBERED_WORDS = 1_000_000
 #: Bytes of text whose words are looked up together.
 BLOCK_BYTES = 4 << 20
+#: Tokens whose text is put together at once.
+BLOCK_TOKENS = 1 << 20
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 #: Endings that are words of their own after an apostrophe.
 _ENDINGS = ("s", "t", "m", "d", "re", "ve", "ll")
@@ -192,10 +194,19 @@ class BytePairCodec:
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each row of token ids; bytes that are no text become replacement characters."""
         bounds = ids.offsets.to_numpy()
-        pieces = self._piece_table.take(ids.values.slice(bounds[0], bounds[-1] - bounds[0]))
+        parts, first = [pa.array([], pa.string())], 0
+        while first < len(ids):
+            last = int(np.searchsorted(bounds, bounds[first] + BLOCK_TOKENS, side="right")) - 1
+            last = min(len(ids), max(first + 1, last))
+            parts.append(self._decode_rows(ids.values, bounds[first:last + 1]))
+            first = last
+        return pa.concat_arrays(parts)
+
+    def _decode_rows(self, ids: pa.Array, bounds: np.ndarray) -> pa.Array:
+        pieces = self._piece_table.take(ids.slice(bounds[0], bounds[-1] - bounds[0]))
         _, ends, data = pieces.buffers()
         ends = np.frombuffer(ends, np.int64)[:len(pieces) + 1]
-        texts = pa.LargeStringArray.from_buffers(len(ids), pa.py_buffer(ends[bounds - bounds[0]]), data or pa.py_buffer(b""))
+        texts = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(ends[bounds - bounds[0]]), data or pa.py_buffer(b""))
         try:
             texts.validate(full=True)
         except pa.ArrowInvalid:

@@ -3,7 +3,9 @@
 import os
 import re
 from collections import defaultdict
+from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,6 +38,23 @@ def test_tokens_equal_the_library_and_decode_back(spark, vocabulary):
         assert row["back"] == (row["text"] or "")
 
 
+def test_word_borders_equal_the_library(vocabulary):
+    """Random texts of signs that decide where words end: apostrophes, kinds of white space, special tokens."""
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(vocabulary)
+    with open(vocabulary, encoding="utf-8") as f:
+        codec = tokens.BytePairCodec(f.read())
+    signs = ["'", " ", "  ", "\t", "\n", "s", "re", "ll", "S", "é", "中", "1", "½", "-", "\x85", "😀", "\u0301", "<|endoftext|>", "<|endoftext|", "\x00"]
+    random = Random(5)
+    texts = ["".join(random.choices(signs, k=random.randint(0, 12))) for _ in range(5000)]
+    found = codec.encode(pa.array(texts))
+    assert found.to_pylist() == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert codec.decode(found).to_pylist() == texts
+    partial = pa.array([[codec.ids[b"\xc3"]], [codec.ids[b"\xa9"]], []], pa.list_(pa.int32()))
+    assert codec.decode(partial).to_pylist() == ["\ufffd", "\ufffd", ""]
+
+
 def test_languages_are_told_apart_and_letterless_texts_rejected(spark):
     words = {"en": "the and that with this from", "de": "der und dass mit diese von", "fr": "les et que avec cette depuis"}
     rows = [(" ".join(w.split()[i % 6:] + w.split()[:i % 5]) + f" {i}", k) for k, w in words.items() for i in range(40)]
