@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from booksmith.llm.batches import text_blocks
 
 #: Encoded words that a task remembers before it starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 #: Bytes of text whose words are looked up together.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 #: Tokens whose text is put together at once.
 BLOCK_TOKENS = 1 << 20
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
@@ -167,7 +167,10 @@ class BytePairCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text; null has none."""
-        parts = [pa.array([], pa.list_(pa.int32()))]
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *self.encode_blocks(texts)])
+
+    def encode_blocks(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """The same in parts of a bounded size, or of one text."""
         for data, rows in text_blocks(texts, BLOCK_BYTES):
             special = [m.span() for m in self._special_words.finditer(data.tobytes())] if self._special_words else []
             # A match across two texts is none.
@@ -184,8 +187,7 @@ class BytePairCodec:
             which = words.indices.to_numpy()
             ends = np.concatenate(([0], np.cumsum(counts[which])))
             ids = tokens[np.arange(ends[-1]) + np.repeat((np.cumsum(counts) - counts)[which] - ends[:-1], counts[which])]
-            parts.append(pa.ListArray.from_arrays(pa.array(ends[np.searchsorted(starts, rows)], pa.int32()), pa.array(ids)))
-        return pa.concat_arrays(parts)
+            yield pa.ListArray.from_arrays(pa.array(ends[np.searchsorted(starts, rows)], pa.int32()), pa.array(ids))
 
     @cached_property
     def _piece_table(self) -> pa.Array:
@@ -193,14 +195,16 @@ class BytePairCodec:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each row of token ids; bytes that are no text become replacement characters."""
-        bounds = ids.offsets.to_numpy()
-        parts, first = [pa.array([], pa.string())], 0
+        return pa.concat_arrays([pa.array([], pa.string()), *self.decode_blocks(ids)])
+
+    def decode_blocks(self, ids: pa.ListArray) -> Iterator[pa.Array]:
+        """The same in parts of a bounded size, or of one text."""
+        bounds, first = ids.offsets.to_numpy(), 0
         while first < len(ids):
             last = int(np.searchsorted(bounds, bounds[first] + BLOCK_TOKENS, side="right")) - 1
             last = min(len(ids), max(first + 1, last))
-            parts.append(self._decode_rows(ids.values, bounds[first:last + 1]))
+            yield self._decode_rows(ids.values, bounds[first:last + 1])
             first = last
-        return pa.concat_arrays(parts)
 
     def _decode_rows(self, ids: pa.Array, bounds: np.ndarray) -> pa.Array:
         pieces = self._piece_table.take(ids.slice(bounds[0], bounds[-1] - bounds[0]))
@@ -231,7 +235,8 @@ def encode(text: Column | str, vocabulary_file: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(codec_for(vocabulary).encode, batches)
+        for texts in batches:
+            yield from codec_for(vocabulary).encode_blocks(texts)
 
     return encoded(text)
 
@@ -244,6 +249,6 @@ def decode(ids: Column | str, vocabulary_file: str) -> Column:
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for rows in batches:
-            yield codec_for(vocabulary).decode(pc.fill_null(rows, []))
+            yield from codec_for(vocabulary).decode_blocks(pc.fill_null(rows, []))
 
     return decoded(ids)
