@@ -41,6 +41,11 @@ def learn_category_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rules.learn_rules(tables.read_ledger(spark, tables_dir))
 
 
+def rules_by_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The learned rules numbered from most to least used, for review."""
+    return rules.number_rules(learn_category_rules(spark, tables_dir))
+
+
 def tied_rule_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys whose top vote count is shared by several pairs, for settling by hand."""
     return rules.tied_rule_keys(rules.category_votes(tables.read_ledger(spark, tables_dir)))

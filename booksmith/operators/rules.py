@@ -57,6 +57,21 @@ def sort_rules(rules: DataFrame) -> DataFrame:
     return rules.orderBy(F.desc("votes"), *RULE_KEYS)
 
 
+def number_rules(rules: DataFrame, buckets: int = 64) -> DataFrame:
+    """Rules with their `position` in the listing, 1 for the most used.
+
+    Rules of equal votes are spread over hash buckets and numbered inside them. Only the table of
+    bucket sizes, bounded by the distinct vote counts, passes through one task.
+    """
+    placed = rules.withColumn("bucket", F.pmod(F.xxhash64(*RULE_KEYS), F.lit(buckets)))
+    sizes = placed.groupBy("votes", "bucket").agg(F.count(F.lit(1)).alias("size"))
+    before = Window.orderBy(F.desc("votes"), "bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("votes", "bucket", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
+    inside = F.row_number().over(Window.partitionBy("votes", "bucket").orderBy(*RULE_KEYS))
+    return (placed.withColumn("inside", inside).join(offsets, ["votes", "bucket"])
+            .select((F.col("offset") + F.col("inside")).alias("position"), *VOTE_COLUMNS, "votes"))
+
+
 def _with_top(votes: DataFrame) -> DataFrame:
     # Votes of one key are few (one row per pair), so a window over the key is small.
     w = Window.partitionBy(*RULE_KEYS)
