@@ -100,3 +100,8 @@ def write_ledger_csv(spark: SparkSession, tables_dir: str, output_dir: str | Non
     target = output_dir or new_output_dir(spark, "ledger-csv")
     csv_files.write_ledger_csv(tables.read_ledger(spark, tables_dir).orderBy("id"), target, LEDGER_COLUMNS)
     return csv_files.read_ledger_csv(spark, target, LEDGER_COLUMNS)
+
+
+def respelled_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions that the refreshed ledger books more than once, as only case or spacing of the item differ."""
+    return quality.respelled_duplicates(ledger_jobs.refresh_ledger(spark, tables_dir))

@@ -197,3 +197,12 @@ def hot_items(ledger: DataFrame, min_share: float = 0.01) -> DataFrame:
     return (ledger.groupBy("item").agg(F.count(F.lit(1)).alias("_n"))
             .select("item", (F.col("_n") / n).cast("double").alias("share"))
             .where(F.col("share") >= min_share))
+
+
+def respelled_duplicates(ledger: DataFrame) -> DataFrame:
+    """Transactions booked under several spellings of an item that differ only in case or spacing."""
+    folded = F.trim(F.regexp_replace(F.lower("item"), r"\s+", " "))
+    return (ledger.groupBy("txn_date", "account", "signed_amount", folded.alias("folded_item"), "item").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("txn_date", "account", "signed_amount", "folded_item")
+            .agg(F.count("item").alias("n_spellings"), F.sum("n").alias("n_rows"))
+            .where("n_spellings > 1"))
