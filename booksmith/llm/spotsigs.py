@@ -1,8 +1,9 @@
 """Document fingerprints from SpotSigs: short chains of content words that follow common words.
 
 Common words are spread evenly over natural text and rare in menus and lists, so the chains after them
-stand for the text itself. A document is the set of its chains' hashes, and documents are compared by
-the Jaccard likeness of these sets.
+stand for the text itself. Short texts and lists have few chains, and an edit can break all of them, so
+the single content words count as well. A document is the set of the hashes of both, whatever its length,
+and documents are compared by the Jaccard likeness of these sets.
 """
 
 from __future__ import annotations
@@ -17,26 +18,25 @@ COMMON_WORDS = """a an and are as at be by for from in is it of on or that the t
 auf das dem den der des die ein eine für im ist mit nicht sich und von zu als
 au aux dans des du en est et la le les par pas pour que qui sur un une
 como con de del el las los no para por se su una y""".split()
-#: A text with fewer chains is also known by its single words.
-FEW_CHAINS = 8
 
 
 def signatures(text: Column, chain_words: int = 2) -> Column:
-    """The sorted set (array of bigint) of a whole text's chain hashes.
+    """The sorted set (array of bigint) of the hashes of a whole text's chains and content words.
 
     A chain is what follows a common word up to the next one, `chain_words` words at most. The case of
-    A-Z doesn't matter. To the few chains of a short text or a list, the hashes of its other words are
-    added; a text without any of them has the one hash of the empty text, as null has.
+    A-Z doesn't matter. A text without content words has the one hash of the empty text, as null has.
     """
-    def chains(words: Column) -> Column:
+    def parts(words: Column) -> Column:
         marked = F.array_join(F.transform(words, lambda w: F.when(w.isin(COMMON_WORDS), "|").otherwise(w)), " ")
         following = F.transform(F.split(marked, r"\| ?"), lambda c: F.substring_index(c, " ", chain_words))
         # What stands before the first common word follows none.
-        return let(F.array_remove(F.slice(following, F.lit(2), F.size(following)), ""), lambda found: F.when(
-            F.size(found) < FEW_CHAINS, F.concat(found, F.filter(words, lambda w: (w != "") & ~w.isin(COMMON_WORDS)))).otherwise(found))
+        chains = F.slice(following, F.lit(2), F.size(following))
+        return F.concat(chains, words)
 
-    found = let(F.split(lower_ascii(text), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), chains)
-    return let(found, lambda c: F.sort_array(F.array_distinct(F.transform(F.when(F.size(c) > 0, c).otherwise(F.array(F.lit(""))), lambda x: F.xxhash64(x)))))
+    found = let(F.split(lower_ascii(text), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), parts)
+    left_out = F.array(*[F.xxhash64(F.lit(w)) for w in ["", *COMMON_WORDS]])
+    hashes = F.sort_array(F.array_except(F.transform(found, lambda x: F.xxhash64(x)), left_out))
+    return let(hashes, lambda h: F.when(F.size(h) > 0, h).otherwise(F.array(F.xxhash64(F.lit("")))))
 
 
 def as_text(signature_set: Column) -> Column:

@@ -149,6 +149,13 @@ def test_fingerprints_are_near_for_edits_only(spark):
     assert table(spark, ODD_TEXTS).select(F.size(spotsigs.signatures(F.col("text"))).alias("n")).where("n = 0").count() == 0
 
 
+def test_fingerprints_stay_near_when_a_text_loses_one_of_few_common_words(spark):
+    for chains in range(1, 12):
+        text = " ".join(f"the {' '.join(f'w{i}x{k}' for k in range(9))}" for i in range(chains))
+        row = spark.createDataFrame([(text, text.removeprefix("the "))], "a string, b string")
+        assert row.select(spotsigs.likeness(*[spotsigs.signatures(F.col(c)) for c in "ab"])).first()[0] > 0.8
+
+
 def test_next_text_wraps_around_over_ranges(spark, monkeypatch):
     monkeypatch.setattr("booksmith.llm.adjacent.RANGE_ROWS", 3)
     ids = [5 * i for i in range(40)]
