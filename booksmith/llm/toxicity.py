@@ -21,7 +21,7 @@ from booksmith.llm.training import labelled_sample
 
 BUCKETS = 1 << 20
 #: Bytes of a word's beginnings that count as evidence besides the whole word.
-BEGINNINGS = (4, 5, 6)
+BEGINNINGS = (4, 5, 6, 7, 8)
 _GAP = np.ones(256, dtype=bool)
 _GAP[65:91] = _GAP[97:123] = _GAP[128:] = False
 #: Words between two points where the chain's state is carried over; a matter of speed only.
@@ -55,8 +55,8 @@ def words_of(data: np.ndarray, rows: np.ndarray) -> Words:
     whole = hashes(starts, ends)
     # A word shorter than a beginning stands for itself.
     parts = [whole] + [np.where(ends - starts >= n, hashes(starts, np.minimum(starts + n, len(data))), whole) for n in BEGINNINGS]
-    salted = [(p + np.uint64(i)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44) for i, p in enumerate(parts)]
-    return Words(starts, ends, np.column_stack(salted).astype(np.int64), bounds)
+    salted = [((p + np.uint64(i)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int32) for i, p in enumerate(parts)]
+    return Words(starts, ends, np.column_stack(salted), bounds)
 
 
 def chain_messages(evidence: np.ndarray, opens: np.ndarray, moves: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -137,55 +137,59 @@ def _summary(chances: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(most)), np.log(most / (1 - most)), np.log1p(total)])
 
 
+def _joined(parts: list[Words]) -> Words:
+    """The words of several blocks as one; their byte bounds stay those within each block."""
+    counts = np.concatenate([np.diff(p.bounds) for p in parts])
+    return Words(*[np.concatenate([getattr(p, name) for p in parts]) for name in ("starts", "ends", "buckets")], np.concatenate(([0], np.cumsum(counts))))
+
+
 def mark_words(words: Words, toxic: np.ndarray, least_share: float = 0.9, chance: float = 0.01) -> np.ndarray:
     """Which words of toxic texts are toxic, judged by where their evidence occurs.
 
-    A bucket marks its words if at least `least_share` of its contexts lie in toxic texts, and so many
-    that among all buckets not even one would do so by accident, up to the given chance. A context is
-    the following word. Contexts are counted rather than texts, so that the ordinary words of a much
-    copied text aren't taken for toxic.
+    A bucket marks its words if at least `least_share` of its contexts lie in toxic texts, and more than
+    accident explains: of the buckets that pass this test, a share of `chance` is expected to do so by
+    accident (Benjamini and Hochberg's procedure), so words of rare languages pass too. A context is the
+    following word. Contexts are counted rather than texts, so that the ordinary words of a much copied
+    text aren't taken for toxic.
     """
     of = np.repeat(toxic, np.diff(words.bounds))
-    following = np.append(words.buckets[1:, 0], 0)
+    following = np.append(words.buckets[1:, 0], 0).astype(np.int64)
     marked = np.zeros(len(of), dtype=bool)
     for column in words.buckets.T:
-        contexts = np.unique((column * BUCKETS + following) * 2 + of)
+        contexts = np.unique((column.astype(np.int64) * BUCKETS + following) * 2 + of)
         all_contexts, toxic_contexts = (np.bincount(contexts[part] // (2 * BUCKETS), minlength=BUCKETS) for part in (slice(None), contexts % 2 == 1))
         usual = np.clip((contexts % 2).mean(), 1e-6, 1 - 1e-6)
         share = np.clip(toxic_contexts / np.maximum(all_contexts, 1), 1e-9, 1 - 1e-9)
-        surprise = all_contexts * (share * np.log(share / usual) + (1 - share) * np.log((1 - share) / (1 - usual)))
-        telling = (share >= least_share) & (surprise >= np.log(np.count_nonzero(all_contexts) / chance))
+        surprise = all_contexts * (share * np.log(share / usual) + (1 - share) * np.log((1 - share) / (1 - usual))) * (share > usual)
+        tests = np.count_nonzero(all_contexts)
+        ranked = np.sort(surprise)[::-1][:tests]
+        passing = ranked[ranked >= np.log(tests / chance / np.arange(1, tests + 1))]
+        telling = (share >= least_share) & (surprise >= passing.min(initial=np.inf))
         marked |= telling[column]
     return marked & (of == 1)
 
 
-def _fit_chain(words: Words, marks: np.ndarray, steps: int = 25, rate: float = 0.3, penalty: float = 1e-4) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Maximises the marks' likelihood by gradient steps with per-weight rates."""
-    used, buckets = np.unique(words.buckets, return_inverse=True)
-    buckets = buckets.reshape(words.buckets.shape)
-    opens = words.opens
-    after = np.flatnonzero(~opens)
+def _fit_chain(parts: list[Words], marks: np.ndarray, steps: int = 25, rate: float = 0.3, penalty: float = 1e-4) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Maximises the marks' likelihood by gradient steps with per-weight rates.
+
+    Each step adds up the slopes of all blocks, so that only one block's messages are in memory.
+    """
+    seen_buckets = np.zeros(BUCKETS, dtype=bool)
+    for words in parts:
+        seen_buckets[words.buckets] = True
+    used = np.flatnonzero(seen_buckets)
+    places = np.zeros(BUCKETS, dtype=np.int32)
+    places[used] = np.arange(len(used))
+    blocks = [(places[words.buckets], words.opens, part_marks)
+              for words, part_marks in zip(parts, np.split(marks, np.cumsum([len(p.starts) for p in parts])[:-1]), strict=True)]
     # The last entries are the logs of the state factors: four moves and two starts.
     values = np.zeros(len(used) + 6)
     values[-5] = values[-1] = -2.0
     squares = np.full(len(values), 1e-8)
-    seen = np.bincount(2 * marks[after - 1] + marks[after], minlength=4)
-    seen_first = np.bincount(marks[opens].astype(int), minlength=2)
     for _ in range(steps):
-        moves, start = np.exp(values[-6:-2]).reshape(2, 2), np.exp(values[-2:])
-        evidence = values[buckets].sum(axis=1)
-        forward, backward = chain_messages(evidence, opens, moves, start)
-        both = forward * backward
-        chance = both[:, 1] / both.sum(axis=1)
-        pairs = forward[after - 1][:, :, None] * moves * (backward[after] * np.column_stack([np.ones(len(after)), np.exp(np.clip(evidence[after], -30, 30))]))[:, None]
-        pairs /= pairs.sum(axis=(1, 2), keepdims=True)
-        slope = np.zeros(len(values))
-        error = chance - marks
-        for column in buckets.T:
-            slope[:len(used)] += np.bincount(column, error, len(used))
-        slope[-6:-2] = pairs.sum(axis=0).ravel() - seen
-        slope[-2:] = np.array([(1 - chance[opens]).sum(), chance[opens].sum()]) - seen_first
-        slope += penalty * values * len(marks) ** 0.5
+        slope = penalty * values * len(marks) ** 0.5
+        for buckets, opens, part_marks in blocks:
+            _add_slope(slope, values, buckets, opens, part_marks)
         squares += slope ** 2
         values -= rate * slope / np.sqrt(squares)
     weights = np.zeros(BUCKETS, dtype=np.float32)
@@ -193,6 +197,27 @@ def _fit_chain(words: Words, marks: np.ndarray, steps: int = 25, rate: float = 0
     return weights, np.exp(values[-6:-2]).reshape(2, 2), np.exp(values[-2:])
 
 
+def _add_slope(slope: np.ndarray, values: np.ndarray, buckets: np.ndarray, opens: np.ndarray, marks: np.ndarray) -> None:
+    """Adds what one block of whole texts contributes to the slope at `values`."""
+    if not len(marks):
+        return
+    after = np.flatnonzero(~opens)
+    seen = np.bincount(2 * marks[after - 1] + marks[after], minlength=4)
+    seen_first = np.bincount(marks[opens].astype(int), minlength=2)
+    moves, start = np.exp(values[-6:-2]).reshape(2, 2), np.exp(values[-2:])
+    evidence = sum(values[column] for column in buckets.T)
+    forward, backward = chain_messages(evidence, opens, moves, start)
+    both = forward * backward
+    chance = both[:, 1] / both.sum(axis=1)
+    pairs = forward[after - 1][:, :, None] * moves * (backward[after] * np.column_stack([np.ones(len(after)), np.exp(np.clip(evidence[after], -30, 30))]))[:, None]
+    pairs /= pairs.sum(axis=(1, 2), keepdims=True)
+    error = chance - marks
+    for column in buckets.T:
+        slope[:-6] += np.bincount(column, error, len(slope) - 6)
+    slope[-6:-2] += pairs.sum(axis=0).ravel() - seen
+    slope[-2:] += np.array([(1 - chance[opens]).sum(), chance[opens].sum()]) - seen_first
+
+
 def _fit_summary(rows: np.ndarray, truth: np.ndarray, penalty: float = 0.1) -> np.ndarray:
     """Logistic regression by Newton's method."""
     values = np.zeros(rows.shape[1])
@@ -204,32 +229,28 @@ def _fit_summary(rows: np.ndarray, truth: np.ndarray, penalty: float = 0.1) -> n
 
 
 def fit(texts: list[str], toxic: list[int], shift: float = 0.0) -> ToxicityModel:
-    """Trains the field on three quarters of the texts, and the document score on all of them.
+    """Trains the field and the document score on all texts.
 
     `shift` is added to the log-odds of every document.
     """
     truth = np.array(toxic, dtype=np.int64)
-    part = np.arange(len(texts)) % 4 != 3
-    some = [t for t, p in zip(texts, part, strict=True) if p]
-    (data, rows), = text_blocks(pa.array(some, pa.string()), 1 << 62)
-    words = words_of(data, rows)
-    if not len(words.starts):
+    parts = [words_of(data, rows) for data, rows in text_blocks(pa.array(texts, pa.string()))]
+    if not any(len(p.starts) for p in parts):
         return ToxicityModel(np.zeros(BUCKETS, np.float32), np.ones((2, 2)), np.ones(2), np.array([shift, 0, 0]))
-    field = ToxicityModel(*_fit_chain(words, mark_words(words, truth[part])), np.zeros(3))
-    (data, rows), = text_blocks(pa.array(texts, pa.string()), 1 << 62)
-    words = words_of(data, rows)
-    summary = _fit_summary(_summary(field.word_chances(words), words.bounds), truth)
+    field = ToxicityModel(*_fit_chain(parts, mark_words(_joined(parts), truth)), np.zeros(3))
+    found = [_summary(field.word_chances(p) if len(p.starts) else np.zeros(0), p.bounds) for p in parts]
+    summary = _fit_summary(np.concatenate(found), truth)
     summary[0] += shift
     return ToxicityModel(field.weights, field.moves, field.start, summary)
 
 
-def train(labelled: DataFrame, rows_per_label: int = 2000, max_chars: int = 5_000) -> ToxicityModel:
-    """Fits a model on a bounded sample of the rows (`text`, `label` 0 or 1); see `labelled_sample`.
+def train(labelled: DataFrame, rows_per_label: int = 2000) -> ToxicityModel:
+    """Fits a model on a sample of whole texts (`text`, `label` 0 or 1), bounded by rows; see `labelled_sample`.
 
     The labels are those of documents; `mark_words` finds the toxic words. Without rows, every
     document is scored 0.5.
     """
-    sample = labelled_sample(labelled, rows_per_label, max_chars)
+    sample = labelled_sample(labelled, rows_per_label)
     return fit(sample.texts or [""], sample.labels or [0], sample.log_odds_shift()) if sample.texts else fit(["", ""], [0, 1])
 
 

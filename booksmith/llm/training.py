@@ -26,14 +26,16 @@ class LabelledTexts:
                 - math.log(max(1, self.labels.count(second)) / max(1, self.labels.count(first))))
 
 
-def labelled_sample(labelled: DataFrame, rows_per_label: int, max_chars: int) -> LabelledTexts:
+def labelled_sample(labelled: DataFrame, rows_per_label: int, max_chars: int | None = None) -> LabelledTexts:
     """About `rows_per_label` distinct texts of every label, or all where there are fewer.
 
     `labelled` has the columns `text` and `label`. Rows with a null, and texts of more than
-    `max_chars` characters, are not used for training. A text is drawn by its hash, so the sample
+    `max_chars` characters if that is given, are not used for training. A text is drawn by its hash, so the sample
     depends on neither order nor partitioning.
     """
-    usable = labelled.where(F.col("text").isNotNull() & F.col("label").isNotNull() & (F.length("text") <= max_chars)).select("text", "label")
+    usable = labelled.where(F.col("text").isNotNull() & F.col("label").isNotNull()).select("text", "label")
+    if max_chars is not None:
+        usable = usable.where(F.length("text") <= max_chars)
     rows = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
     if not rows:
         return LabelledTexts([], [], {})

@@ -5,12 +5,14 @@ import re
 from collections import defaultdict
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from booksmith.llm import contamination, disclosure, language, pages, quality, repeats, simhash, spotsigs, tokens, toxicity
 from booksmith.llm.adjacent import with_next_text
+from booksmith.llm.batches import text_blocks
 from booksmith.llm.components import connected_components
 
 ODD_TEXTS = [None, "", " \n\t", "a", "é 😀 <|endoftext|> it's", "word " * 3000, "x" * 20_000, "same text here", "same text here"]
@@ -179,6 +181,28 @@ def test_quality_and_toxicity_learn_their_labels(spark):
     assert found[0]["score"] > 0.5 > found[1]["score"] and [tuple(s) for s in found[0]["spans"]] == [(7, 12)] and found[2]["spans"] == []
 
 
+def test_toxic_words_are_learned_from_long_texts(spark):
+    # "blorf" is a made-up insult.
+    random = Random(4)
+    texts = [[("".join(random.choices("abcdefghij", k=6))) for _ in range(900)] for _ in range(40)]
+    rows = [(" ".join(t), 0) for t in texts[:20]] + [(" ".join([*t, "blorf", *t[:9], "blorf", *t[9:]]), 1) for t in texts[20:]]
+    model = toxicity.train(spark.createDataFrame(rows, "text string, label int"))
+    assert table(spark, ["he is a blorf here"]).select(toxicity.detect("text", model)["spans"]).first()[0] == [(8, 13)]
+
+
+def test_many_rare_toxic_words_are_marked():
+    random = Random(3)
+
+    def made_up():
+        return "".join(random.choices("abcdefghijklmnop", k=9))
+
+    insults = [made_up() for _ in range(40)]
+    texts = [f"{made_up()} {made_up()} {made_up()}" for _ in range(2000)] + [f"{made_up()} {w} {made_up()}" for w in insults for _ in range(4)]
+    (data, rows), = text_blocks(pa.array(texts), 1 << 62)
+    marks = toxicity.mark_words(toxicity.words_of(data, rows), np.arange(len(texts)) // 2000)
+    assert marks.reshape(-1, 3).sum(axis=0).tolist() == [0, 160, 0]
+
+
 def test_main_text_of_several_layouts(spark):
     model = pages.fit()
     html = ["<body><nav><a href='/'>Home</a></nav><article><h1>Title</h1><p>One &amp; <b>two</b>\n three, a sentence.<p>Of.</article><footer>Legal</footer>",
