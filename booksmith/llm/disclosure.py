@@ -79,8 +79,8 @@ def revealing_terms(docs: DataFrame, least_share: float = 0.9, least_contexts: i
     """Terms (column `term`) that reveal at least `least_share` of some value's information.
 
     `docs` has `doc_id` and `text`. A term counts only if it stands beside the value in
-    `least_contexts` places with different nearest characters, so that copies of one text don't make
-    its ordinary words look telling.
+    `least_contexts` places that differ in their nearest characters or in the whole text around them. A
+    signature thus counts once for every letter that ends with it, but copies of one text count once.
     """
     text = F.coalesce("text", F.lit(""))
 
@@ -91,9 +91,9 @@ def revealing_terms(docs: DataFrame, least_share: float = 0.9, least_contexts: i
         return F.struct(span["value"].alias("value"), nearest.alias("nearest"), _terms(F.concat_ws(" ", before, after)).alias("terms"))
 
     beside = staged(docs.select("doc_id", value_spans(F.col("text")).alias("spans"), "text").where(F.size("spans") > 0)
-                    .select("doc_id", F.inline(F.transform("spans", context))), "values")
-    pairs = (beside.select("doc_id", "value", "nearest", F.explode("terms").alias("term")).groupBy("value", "term")
-             .agg(F.count_distinct("nearest").alias("contexts"), F.count_distinct("doc_id").alias("together")).where(F.col("contexts") >= least_contexts))
+                    .select("doc_id", F.xxhash64("text").alias("whole"), F.inline(F.transform("spans", context))), "values")
+    pairs = (beside.select("doc_id", "value", "whole", "nearest", F.explode("terms").alias("term")).groupBy("value", "term")
+             .agg(F.count_distinct("whole", "nearest").alias("contexts"), F.count_distinct("doc_id").alias("together")).where(F.col("contexts") >= least_contexts))
     value_docs = beside.groupBy("value").agg(F.count_distinct("doc_id").alias("value_docs"))
     beside_docs = beside.select("doc_id", F.explode("terms").alias("term")).groupBy("term").agg(F.count_distinct("doc_id").alias("beside_docs"))
     own = -F.log(F.col("value_docs") / F.lit(docs.count()))

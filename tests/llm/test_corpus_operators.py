@@ -141,6 +141,14 @@ def test_personal_values_terms_and_sanitised_text(spark):
     assert [texts[4][s["start"]:s["end"]] for s in rows[4]["spans"]] == ["4111 1111 1111 1111", "+49 (30) 1234-5678", "1.2.3.4"]
 
 
+def test_a_name_in_a_fixed_signature_is_revealing_but_not_in_copies_of_one_text(spark):
+    # Made-up people and addresses.
+    letters = [f"{w} is what this letter tells of. Regards, Jo Zorvex, jo@mail.example.com, Town Hall" for w in ("apple", "berry", "cedar", "daisy")]
+    copies = ["One text, copied. Regards, Al Quimby, al@mail.example.com, Town Hall"] * 4
+    others = [f"number{i} is what this letter tells of. One text, copied. Regards, Town Hall" for i in range(40)]
+    assert [r["term"] for r in disclosure.revealing_terms(table(spark, [*letters, *copies, *others])).collect()] == ["zorvex"]
+
+
 def test_fingerprints_are_near_for_edits_only(spark):
     text = " ".join(f"the w{i} v{i} and u{i}" for i in range(80))
     other = " ".join(f"the p{i} q{i} and r{i}" for i in range(80))
