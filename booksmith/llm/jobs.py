@@ -11,10 +11,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from booksmith.llm import contamination, disclosure, language, pages, quality, repeats, simhash, spotsigs, tokens, toxicity
+from booksmith.llm import contamination, disclosure, language, pages, periods, quality, repeats, simhash, spotsigs, tokens, toxicity, url_filters, whitening
 from booksmith.llm.adjacent import with_next_text
 from booksmith.session import table_path
 
+ADDRESS_RULES = [url_filters.Rule(url_filters.ALLOW, "com/"), url_filters.Rule(url_filters.BLOCK, "example.com/en/"),
+                 url_filters.Rule(url_filters.ALLOW, "www.example.com/en/"), url_filters.Rule(url_filters.BLOCK, "net/es/"),
+                 url_filters.Rule(url_filters.BLOCK, "net/fr/")]
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
@@ -115,3 +119,41 @@ def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every stored web page."""
     found = _table(spark, tables_dir, "pages").select("page_id", "url", pages.main_text("html", pages.fit()).alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def filter_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every stored web page may be used, by its address."""
+    model = url_filters.train(url_filters.labelled_addresses(spark))
+    judged = url_filters.judge(_table(spark, tables_dir, "pages").select("page_id", "url"), ADDRESS_RULES, model)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def summarise_runs(docs: DataFrame) -> DataFrame:
+    """For each document its periodic runs: how many, the longest, a digest of all, and one of the text without repetitions.
+
+    Of equally long runs the first counts, then the one with the shortest period. Without a run its fields are null.
+    """
+    found = docs.select("doc_id", periods.collapse_runs("text").alias("found")).select("doc_id", "found.*")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (found.withColumn("longest", longest)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length", (-F.col("longest.period")).alias("period"),
+                    F.floor(1000 * F.col("longest.length") / -F.col("longest.period")).alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256")))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the four leading components of all distinct ones, scaled to unit variance.
+
+    Entries are cut to 1/256 first, so that sums are exact. `deviation` is the squared distance from the mean,
+    times the squared number of distinct vectors; it is null where it exceeds a long.
+    """
+    stored = _table(spark, tables_dir, "embeddings")
+    levels = stored.select("vec_id", F.when(whitening.usable(F.col("embedding")), F.transform("embedding", lambda c: F.floor(c.cast("double") * 256))).alias("levels"))
+    model = whitening.fit(levels, "levels", components=4)
+    apart = F.zip_with("levels", F.array(*[F.lit(int(s)) for s in model.sums]).cast("array<bigint>"), lambda x, s: x * F.lit(model.count) - s)
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances]).cast("array<double>")
+    return (levels.select("vec_id", deviation.alias("deviation"), F.posexplode(whitening.whiten("levels", model)).alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(explained, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error")))
