@@ -7,6 +7,8 @@ or its longest text.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -99,3 +101,15 @@ def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     if len(full):
         out[full] = np.add.reduceat(values, bounds[full], axis=0, dtype=out.dtype)
     return out
+
+
+def release_memory() -> None:
+    """Gives memory that is no longer used back to the system.
+
+    Python workers serve one task after another. What they keep for themselves would be missing to the
+    executor in the next stage.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only glibc has it
+        trim(0)

@@ -33,10 +33,9 @@ def _in_fold(parts: int, held_out: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == held_out, F.lit(False))
 
 
-def _labelled(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
-    """`text` and `label` of the documents that have a label and aren't held out."""
-    labels = _table(spark, tables_dir, "labels").where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).alias("label"))
-    return _table(spark, tables_dir, "documents").where(~_in_fold(4, 2)).select("doc_id", "text").join(labels, "doc_id")
+def _known_labels(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
+    """`doc_id` and `label` of the documents that may be learned from."""
+    return _table(spark, tables_dir, "labels").where(~_in_fold(4, 2)).select("doc_id", F.col(label).alias("label"))
 
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,7 +61,7 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's chance of being good text, learned from three quarters of the labels."""
-    trees = quality.train(_labelled(spark, tables_dir, "quality"))
+    trees = quality.train(_table(spark, tables_dir, "documents"), _known_labels(spark, tables_dir, "quality"))
     return (_table(spark, tables_dir, "documents").select("doc_id", _in_fold(4, 2).alias("held_out"), quality.score("text", trees).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
 
@@ -95,7 +94,7 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's chance of being toxic and its toxic spans, learned from three quarters of the labels."""
-    model = toxicity.train(_labelled(spark, tables_dir, "toxic"))
+    model = toxicity.train(_table(spark, tables_dir, "documents"), _known_labels(spark, tables_dir, "toxic"))
     return (_table(spark, tables_dir, "documents").select("doc_id", _in_fold(4, 2).alias("held_out"), toxicity.detect("text", model).alias("found"))
             .select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.3).cast("int").alias("predicted"), "found.spans"))
 

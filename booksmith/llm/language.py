@@ -83,22 +83,30 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def fit(texts: list[str], labels: list[str], dimensions: int = 16, epochs: int = 8, rate: float = 0.5,
+def _subword_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The buckets of each text's subwords and how often each occurs, as two- and four-byte numbers."""
+    for texts in batches:
+        buckets, counts = [], []
+        for data, rows in text_blocks(pc.utf8_lower(texts)):
+            parts = list(subword_buckets(data, rows))
+            for i in range(len(rows) - 1):
+                found = np.unique(np.concatenate([np.zeros(0, np.int64), *[b[at[i]:at[i + 1]] for b, at in parts]]), return_counts=True)
+                buckets.append(found[0].astype(np.uint16).tobytes())
+                counts.append(found[1].astype(np.uint32).tobytes())
+        yield pa.StructArray.from_arrays([pa.array(buckets, pa.binary()), pa.array(counts, pa.binary())], ["buckets", "counts"])
+
+
+def fit(examples: list[tuple[np.ndarray, np.ndarray]], labels: list[str], dimensions: int = 16, epochs: int = 8, rate: float = 0.5,
         rejected_share: float = 0.001, seed: int = 42) -> LanguageModel:
-    """Trains on three quarters of the texts and calibrates on the rest.
+    """Trains on three quarters of the examples and calibrates on the rest.
 
+    An example is a text's distinct subword buckets and the share of its subwords in each.
     `rejected_share` is the share of rightly labelled calibration texts that may be rejected.
     """
     random = np.random.default_rng(seed)
     languages = tuple(sorted(set(labels)))
     truth = np.array([languages.index(x) for x in labels])
-    examples: list[tuple[np.ndarray, np.ndarray]] = []
-    for data, rows in text_blocks(pc.utf8_lower(pa.array(texts, pa.string()))):
-        parts = list(subword_buckets(data, rows))
-        for i in range(len(rows) - 1):
-            buckets, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *[b[at[i]:at[i + 1]] for b, at in parts]]), return_counts=True)
-            examples.append((buckets, counts / max(1, counts.sum())))
-    order = random.permutation(len(texts))
+    order = random.permutation(len(examples))
     held, trained = order[:len(order) // 4], order[len(order) // 4:]
     embeddings = random.normal(0, 1 / dimensions, (BUCKETS, dimensions))
     softmax, bias = random.normal(0, 1, (dimensions, len(languages))), np.zeros(len(languages))
@@ -117,7 +125,7 @@ def fit(texts: list[str], labels: list[str], dimensions: int = 16, epochs: int =
     model = LanguageModel(languages, (embeddings @ softmax).astype(np.float32), bias, 1.0, 0.0)
     if not len(held):
         return model
-    logits = model.logits(pa.array([texts[i] for i in held], pa.string()))
+    logits = np.array([examples[i][1] @ model.weights[examples[i][0]] for i in held]) + bias
     losses = {s: -np.log(_softmax(logits * s)[np.arange(len(held)), truth[held]] + 1e-12).mean() for s in np.geomspace(0.1, 10, 41)}
     sharpness = float(min(losses, key=losses.get))
     chances = _softmax(logits * sharpness)
@@ -126,12 +134,20 @@ def fit(texts: list[str], labels: list[str], dimensions: int = 16, epochs: int =
     return LanguageModel(languages, model.weights, bias, sharpness, min(least, 0.5))
 
 
-def train(labelled: DataFrame, rows_per_language: int = 1500, max_chars: int = 20_000) -> LanguageModel:
-    """Fits a model on a bounded sample of the rows (`text`, `label`); see `labelled_sample`."""
-    sample = labelled_sample(labelled, rows_per_language, max_chars)
-    if not sample.texts:
+def train(documents: DataFrame, rows_per_language: int = 1500) -> LanguageModel:
+    """Fits a model on a sample of the rows (`text`, `label`), bounded by rows; see `labelled_sample`.
+
+    Subwords are counted where the texts are. A text of any length has at most BUCKETS different counts,
+    so what reaches the driver is bounded too.
+    """
+    counted = F.arrow_udf(_subword_counts, "struct<buckets:binary,counts:binary>")
+    found = labelled_sample(documents, rows_per_language).texts.select("label", counted("text").alias("found")).select("label", "found.*").collect()
+    if not found:
         return LanguageModel((), np.zeros((BUCKETS, 0), np.float32), np.zeros(0), 1.0, 0.0)
-    return fit(sample.texts, sample.labels)
+    found.sort()
+    counts = [np.frombuffer(r["counts"], np.uint32) for r in found]
+    examples = [(np.frombuffer(r["buckets"], np.uint16), (c / max(1, c.sum())).astype(np.float32)) for r, c in zip(found, counts, strict=True)]
+    return fit(examples, [r["label"] for r in found])
 
 
 def identify(text: Column | str, model: LanguageModel) -> Column:

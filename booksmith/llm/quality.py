@@ -67,15 +67,26 @@ def statistics(texts: pa.Array) -> np.ndarray:
     return np.concatenate(blocks) if blocks else np.zeros((0, 0))
 
 
-def train(labelled: DataFrame, rows_per_label: int = 6000, max_chars: int = 50_000) -> boosting.BoostedTrees:
-    """Fits trees on a bounded sample of the rows (`text`, `label` 0 or 1); see `labelled_sample`.
+def train(documents: DataFrame, labels: DataFrame | None = None, rows_per_label: int = 6000) -> boosting.BoostedTrees:
+    """Fits trees on a sample of texts with label 0 or 1, bounded by rows; see `labelled_sample` for the tables.
 
-    The base score is moved to the labels' true shares. Without rows, every score is 0.5.
+    The statistics are taken where the texts are; only they reach the driver. The base score is moved to the
+    labels' true shares. Without rows, every score is 0.5.
     """
-    sample = labelled_sample(labelled, rows_per_label, max_chars)
-    if not sample.texts:
+    @F.arrow_udf("array<double>")
+    def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array(list(statistics(texts)), pa.list_(pa.float64()))
+
+    sample = labelled_sample(documents, rows_per_label, labels)
+    found = sample.texts.select("label", features("text").alias("features")).toArrow()
+    if not found.num_rows:
         return boosting.BoostedTrees(0.0, np.zeros((0, 0), np.int64), np.zeros((0, 0)), np.zeros((0, 1)))
-    trees = boosting.fit(statistics(pa.array(sample.texts, pa.string())), np.array(sample.labels, dtype=float))
+    truth = found["label"].to_numpy().astype(float)
+    rows = found["features"].combine_chunks().flatten().to_numpy().reshape(len(truth), -1)
+    # In an order of their own, so that sums come out the same however the rows arrive.
+    order = np.lexsort((truth, *rows.T))
+    trees = boosting.fit(rows[order], truth[order])
     return replace(trees, base=trees.base + sample.log_odds_shift())
 
 

@@ -8,7 +8,6 @@ shorter ones, so a prefix that many words share is encoded once.
 from __future__ import annotations
 
 import json
-import os
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
 from itertools import chain
@@ -20,10 +19,10 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from booksmith.llm.batches import text_blocks
+from booksmith.llm.batches import release_memory, text_blocks
 
 #: Encoded words that a task remembers before it starts anew.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 #: Bytes of text whose words are looked up together.
 BLOCK_BYTES = 2 << 20
 #: Tokens whose text is put together at once.
@@ -218,12 +217,6 @@ class BytePairCodec:
         return texts.cast(pa.string())
 
 
-@lru_cache(maxsize=2)
-def codec_for(vocabulary: str) -> BytePairCodec:
-    """The codec of a vocabulary, kept by a worker for its next tasks with the words that it knows."""
-    return BytePairCodec(vocabulary)
-
-
 def encode(text: Column | str, vocabulary_file: str) -> Column:
     """Token ids (array of int) of each whole text; null and the empty text have none.
 
@@ -235,8 +228,11 @@ def encode(text: Column | str, vocabulary_file: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = BytePairCodec(vocabulary)
         for texts in batches:
-            yield from codec_for(vocabulary).encode_blocks(texts)
+            yield from codec.encode_blocks(texts)
+        del codec
+        release_memory()
 
     return encoded(text)
 
@@ -248,7 +244,10 @@ def decode(ids: Column | str, vocabulary_file: str) -> Column:
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = BytePairCodec(vocabulary)
         for rows in batches:
-            yield from codec_for(vocabulary).decode_blocks(pc.fill_null(rows, []))
+            yield from codec.decode_blocks(pc.fill_null(rows, []))
+        del codec
+        release_memory()
 
     return decoded(ids)

@@ -244,14 +244,15 @@ def fit(texts: list[str], toxic: list[int], shift: float = 0.0) -> ToxicityModel
     return ToxicityModel(field.weights, field.moves, field.start, summary)
 
 
-def train(labelled: DataFrame, rows_per_label: int = 2000) -> ToxicityModel:
-    """Fits a model on a sample of whole texts (`text`, `label` 0 or 1), bounded by rows; see `labelled_sample`.
+def train(documents: DataFrame, labels: DataFrame | None = None, rows_per_label: int = 2000) -> ToxicityModel:
+    """Fits a model on a sample of whole texts with label 0 or 1, bounded by rows; see `labelled_sample` for the tables.
 
-    The labels are those of documents; `mark_words` finds the toxic words. Without rows, every
-    document is scored 0.5.
+    The labels are those of documents; `mark_words` finds the toxic words. The texts drawn must fit on the
+    driver: lower the bound for a corpus of books. Without rows, every document is scored 0.5.
     """
-    sample = labelled_sample(labelled, rows_per_label)
-    return fit(sample.texts or [""], sample.labels or [0], sample.log_odds_shift()) if sample.texts else fit(["", ""], [0, 1])
+    sample = labelled_sample(documents, rows_per_label, labels)
+    rows = sorted(tuple(r) for r in sample.texts.collect())
+    return fit([t for t, _ in rows], [label for _, label in rows], sample.log_odds_shift()) if rows else fit(["", ""], [0, 1])
 
 
 def detect(text: Column | str, model: ToxicityModel, least_chance: float = 0.5) -> Column:
