@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from booksmith.operators import categorise, dedup, ids, ingest, reconcile, rules
 from booksmith.plans import refresh as refresh_plan
-from booksmith.schemas import LEDGER_COLUMNS, REFRESHED_COLUMNS
-from booksmith.sources import csv_files, tables
+from booksmith.schemas import ACCOUNTS_HEADERS, BALANCES_HEADERS, FEED_HEADERS, LEDGER_COLUMNS, REFRESHED_COLUMNS
+from booksmith.sources import csv_cells, csv_files, tables
 
 
 def load_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,3 +132,24 @@ def refresh_from_files(spark: SparkSession, ledger: DataFrame, exports: str, acc
     result = refresh_plan.refresh_ledger(spark, ledger, csv_files.scan_feed(spark, exports), csv_files.scan_accounts(spark, accounts),
                                          csv_files.scan_balances(spark, balances), output_dir=output_dir)
     return result.ledger.select(*REFRESHED_COLUMNS)
+
+
+def refresh_from_exports_folder(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The full refresh from CSV files that lie in tables: bank exports, and files of accounts and balances.
+
+    `feed_exports` has the exports, `side_files` the others, told apart by the beginning of their names.
+    """
+    exports = tables.read_table(spark, tables_dir, "feed_exports", ["file_name", "exported_at", "content"])
+    side = tables.read_table(spark, tables_dir, "side_files", ["file_name", "content"])
+    feed = csv_cells.read_csv_cells(exports, FEED_HEADERS, keep=("file_name", "exported_at")).withColumnRenamed("file_name", "export_file")
+    accounts = tables.clean_accounts(csv_cells.read_csv_cells(side.where(F.col("file_name").startswith("account_metadata_")), ACCOUNTS_HEADERS))
+    balances = tables.clean_balances(csv_cells.read_csv_cells(side.where(F.col("file_name").startswith("investment_balance_")), BALANCES_HEADERS))
+    result = refresh_plan.refresh_ledger(
+        spark,
+        tables.read_ledger(spark, tables_dir),
+        tables.clean_feed(feed.withColumn("description", F.coalesce("description", F.lit("")))),
+        tables.reject_repeated(accounts, "account", "accounts"),
+        tables.reject_repeated(balances, "account", "balances"),
+        output_dir=output_dir,
+    )
+    return result.ledger.select(*REFRESHED_COLUMNS)

@@ -13,7 +13,10 @@ read.
 
 from __future__ import annotations
 
+import csv
+import re
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,6 +105,7 @@ def read_ledger_csv(spark: SparkSession, path: str, columns: list[str]) -> DataF
 
 
 def write_balances_csv(snapshot: DataFrame, path: str) -> None:
+    """Account, Balance and Last Updated; before them the page and place of a row, if the snapshot has them."""
     columns = [c for c in ("page_id", "position") if c in snapshot.columns] + list(BALANCES_HEADERS)
     write_csv(snapshot, path, BALANCES_HEADERS, columns)
 
@@ -124,38 +128,59 @@ def read_error_reports(spark: SparkSession, path: str, fields: list[tuple[str, T
 
 # ---------------------------------------------------------------- user files, bound by header
 
-def _file_headers(spark: SparkSession, path: str | list[str], glob: str) -> list[tuple[str, list[str]]]:
-    """Distinct header lines of the CSV files under ``path`` and the files that use each.
+def _literal(path: str) -> str:
+    """The path with its pattern characters escaped: ``export[1].csv`` is a file of that name."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
 
-    The first line of every file is cut out on the executors; only the
-    distinct headers and the file names (which Spark's file index holds on
-    the driver anyway) come back.
+
+def header_names(line: str) -> list[str]:
+    """The column names in a header line; a quoted name may hold commas."""
+    return [name.strip() for name in next(csv.reader([line.lstrip("\ufeff").rstrip("\r\n")]), [])]
+
+
+def _file_headers(spark: SparkSession, paths: list[str], glob: str) -> dict[str, list[str]]:
+    """Distinct header lines of the CSV files under ``paths`` and the files that use each.
+
+    Files are read line by line in splits, so their size doesn't matter. Only one line per file comes
+    back, with the file's name (which Spark's file index holds on the driver anyway).
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-             .option("recursiveFileLookup", "true").load(path)
-             .select("path", F.substring_index(F.decode(F.col("content"), "UTF-8"), "\n", 1).alias("header")))
-    grouped = files.groupBy("header").agg(F.sort_array(F.collect_list("path")).alias("paths")).collect()
-    return [(r["header"].rstrip("\r").lstrip("﻿"), list(r["paths"])) for r in grouped]
+    lines = (spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "true").text(paths)
+             .select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("from"),
+                     F.monotonically_increasing_id().alias("place")))
+    first = lines.where(F.col("from") == 0).groupBy("path").agg(F.min_by("value", "place").alias("header"))
+    found: dict[str, list[str]] = {}
+    for row in first.orderBy("path").collect():
+        found.setdefault(row["header"], []).append(unquote(row["path"]))
+    return found
+
+
+def _decoded(name: F.Column) -> F.Column:
+    """A file name as it is on disk; Spark's metadata writes some characters as in web addresses."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
 def read_csv_by_header(spark: SparkSession, path: str | list[str], headers: dict[str, str],
-                       glob: str = "*.csv", with_file: bool = False) -> DataFrame:
+                       glob: str = "*.csv", with_file: bool = False, multi_line: bool = True) -> DataFrame:
     """All CSV files under ``path`` (or in a list of paths) as one table of text columns named by ``headers``.
 
     Columns are found by header name in each file, so exports with reordered
     columns are read correctly; a file lacking a column raises an error.
+    Paths are taken literally, whatever characters they hold.  Without
+    ``multi_line`` no value may hold a line break, and large files are split
+    over many tasks.
     """
     parts = []
-    for header_line, paths in _file_headers(spark, path, glob):
-        names = [h.strip().strip('"') for h in header_line.split(",")]
+    for header_line, paths in _file_headers(spark, [_literal(p) for p in ([path] if isinstance(path, str) else path)], glob).items():
+        names = header_names(header_line)
         missing = [h for h in headers.values() if h not in names]
         if missing:
             raise MissingColumnsError(f"{paths[0]} lacks column(s): {', '.join(missing)}")
         schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(names))])
-        df = spark.read.options(**READ_OPTIONS).option("nullValue", "").schema(schema).csv(paths)
+        df = (spark.read.options(**READ_OPTIONS).option("nullValue", "").option("multiLine", multi_line)
+              .schema(schema).csv([_literal(p) for p in paths]))
         cols = [F.col(f"_c{names.index(h)}").alias(n) for n, h in headers.items()]
         if with_file:
-            cols += [F.col("_metadata.file_name").alias("_file_name"),
+            cols += [_decoded(F.col("_metadata.file_name")).alias("_file_name"),
                      F.col("_metadata.file_modification_time").alias("_file_time")]
         parts.append(df.select(*cols))
     if not parts:
@@ -186,11 +211,12 @@ def scan_feed(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Every bank export CSV under ``path`` (or in a list of paths) as one typed table, overlaps included.
 
     ``export_file`` is the file name and ``exported_at`` its modification time.
+    Exports hold no line breaks inside values, so large files are read in splits.
     A blank description is "", since a CSV file doesn't tell it from a null.
     """
     from booksmith.sources.tables import clean_feed
 
-    raw = read_csv_by_header(spark, path, FEED_HEADERS, with_file=True)
+    raw = read_csv_by_header(spark, path, FEED_HEADERS, with_file=True, multi_line=False)
     raw = raw.withColumnRenamed("_file_name", "export_file").withColumnRenamed("_file_time", "exported_at")
     return clean_feed(raw.withColumn("description", F.coalesce("description", F.lit(""))))
 

@@ -98,8 +98,8 @@ def test_refresh_plan_has_no_python_and_no_global_row_window(spark, sf001):
     from booksmith.plans.refresh import categorised_and_deduplicated
     from booksmith.sources import tables
 
-    deduped, _ = categorised_and_deduplicated(tables.read_ledger(spark, sf001), tables.read_feed(spark, sf001),
-                                              tables.read_accounts(spark, sf001))
+    deduped = categorised_and_deduplicated(tables.read_ledger(spark, sf001), tables.read_feed(spark, sf001),
+                                           tables.read_accounts(spark, sf001))
     plan = deduped._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "Window" not in plan
