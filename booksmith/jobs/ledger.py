@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from booksmith.operators import categorise, dedup, ids, ingest, reconcile, rules
+from booksmith.operators import backtest, categorise, dedup, ids, ingest, reconcile, rules
 from booksmith.plans import refresh as refresh_plan
 from booksmith.schemas import ACCOUNTS_HEADERS, BALANCES_HEADERS, FEED_HEADERS, LEDGER_COLUMNS, REFRESHED_COLUMNS
 from booksmith.sources import csv_cells, csv_files, tables
@@ -41,6 +41,11 @@ def learn_category_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rules.learn_rules(tables.read_ledger(spark, tables_dir))
 
 
+def backtest_category_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month by month, how often the rules learned from earlier months give a row its actual pair."""
+    return backtest.backtest_rules(tables.read_ledger(spark, tables_dir))
+
+
 def rules_by_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The learned rules numbered from most to least used, for review."""
     return rules.number_rules(learn_category_rules(spark, tables_dir))

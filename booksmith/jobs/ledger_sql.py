@@ -162,3 +162,27 @@ SELECT g.as_of AS txn_date, g.account, 'Adjustment' AS item, abs(g.gap) AS amoun
   a.account_type, a.owner, a.statement_day, a.pay_in_full, a.credit_limit
 FROM gaps g JOIN accounts a ON g.account = a.account
 WHERE g.gap <> 0"""
+
+# Every scored row meets the votes of all earlier months of its key.
+BACKTEST_CATEGORY_RULES = f"""
+WITH {CLEAN_LEDGER_CTE},
+m AS (
+  SELECT account, item, txn_type, category, subcategory, CAST(date_trunc('month', txn_date) AS DATE) AS month, count(*) AS n
+  FROM l WHERE txn_date IS NOT NULL GROUP BY ALL),
+s AS (SELECT * FROM m WHERE category <> '' AND subcategory <> ''),
+k AS (SELECT DISTINCT account, item, txn_type, month FROM s),
+v AS (
+  SELECT k.account, k.item, k.txn_type, k.month, m.category, m.subcategory, sum(m.n) AS votes
+  FROM k JOIN m ON k.account = m.account AND k.item = m.item AND k.txn_type = m.txn_type AND m.month < k.month GROUP BY ALL),
+r AS (SELECT *, max(votes) OVER (PARTITION BY account, item, txn_type, month) AS most FROM v),
+t AS (
+  SELECT account, item, txn_type, month, count(*) AS n_top, min(category) AS top_category, min(subcategory) AS top_subcategory
+  FROM r WHERE votes = most GROUP BY ALL),
+o AS (
+  SELECT s.month, s.n, CASE WHEN n_top > 1 THEN 'tied' WHEN n_top IS NULL OR top_category = '' OR top_subcategory = 'Event' THEN 'none'
+    WHEN top_category = s.category AND top_subcategory = s.subcategory THEN 'right' ELSE 'wrong' END AS outcome
+  FROM s LEFT JOIN t ON s.account = t.account AND s.item = t.item AND s.txn_type = t.txn_type AND s.month = t.month)
+SELECT month, CAST(sum(n) AS BIGINT) AS n_scored,
+  CAST(coalesce(sum(n) FILTER (WHERE outcome = 'right'), 0) AS BIGINT) AS n_correct, CAST(coalesce(sum(n) FILTER (WHERE outcome = 'wrong'), 0) AS BIGINT) AS n_wrong,
+  CAST(coalesce(sum(n) FILTER (WHERE outcome = 'tied'), 0) AS BIGINT) AS n_tied, CAST(coalesce(sum(n) FILTER (WHERE outcome = 'none'), 0) AS BIGINT) AS n_no_rule
+FROM o GROUP BY month"""

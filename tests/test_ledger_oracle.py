@@ -20,6 +20,7 @@ CASES = [
     ("dedup_keep_notes", ledger.dedup_keep_notes, ledger_sql.DEDUP_KEEP_NOTES),
     ("dedup_report", ledger.dedup_report, ledger_sql.DEDUP_REPORT),
     ("account_totals", ledger.account_totals, ledger_sql.ACCOUNT_TOTALS),
+    ("backtest_category_rules", ledger.backtest_category_rules, ledger_sql.BACKTEST_CATEGORY_RULES),
     ("reconcile_balances", ledger.reconcile_balances, ledger_sql.RECONCILE_BALANCES),
 ]
 
