@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from booksmith.operators.categorise import auto_categorise
 from booksmith.operators.dedup import dedup_keep_notes
-from booksmith.operators.ids import assign_ids, sort_ledger
+from booksmith.operators.ids import assign_ids
 from booksmith.operators.ingest import admit_after, appendable_type, conform_feed, lookback_cutoff
 from booksmith.operators.reconcile import reconcile
 from booksmith.operators.rules import learn_rules
@@ -109,7 +109,7 @@ def refresh_ledger(spark: SparkSession, ledger: DataFrame, feed: DataFrame, acco
     if not write_csv:
         numbered.write.mode("overwrite").parquet(target)
     else:
-        write_ledger_csv(sort_ledger(numbered, ["id"]), target, REFRESHED_COLUMNS)
+        write_ledger_csv(numbered, target, REFRESHED_COLUMNS)
     files, path = _folder(spark, stage_dir)
     files.delete(path, True)
     if not write_csv:

@@ -114,6 +114,20 @@ def test_standardise_with_training_statistics(spark):
     assert z == 3.0
 
 
+def test_numbered_rows_are_shuffled_once_and_come_in_id_order(spark, tmp_path):
+    rows = [(None, dt.date(2023, 1, 1) + dt.timedelta(days=i % 40) if i % 41 else None, f"A{i % 7}", f"item {i}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "id long, txn_date date, account string, item string").repartition(6)
+    df.write.parquet(str(tmp_path / "rows"))
+    numbered = assign_ids(spark.read.parquet(str(tmp_path / "rows")), ["account", "item"], buckets=4)
+    assert [r.id for r in numbered.collect()] == list(range(3000))
+    numbered.write.option("header", True).csv(str(tmp_path / "csv"))
+    written = [line.split(",")[0] for file in sorted((tmp_path / "csv").glob("part-*")) for line in file.read_text().splitlines() if line[0] != "i"]
+    assert written == [str(i) for i in range(3000)]
+    plan = numbered._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange rangepartitioning(_day") == 1 and "SortMergeJoin" not in plan
+    assert "hashpartitioning(_day" not in plan.split("BroadcastExchange")[0]
+
+
 def test_sort_ledger_orders_dates_then_ids(spark):
     from booksmith.operators.ids import sort_ledger
 
