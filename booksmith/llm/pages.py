@@ -29,6 +29,8 @@ footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol opt
 tfoot th thead title tr ul""".split())
 #: Elements whose text is never shown.
 _SILENT = frozenset("head noscript script style svg template title".split())
+#: What can stand in a head; anything else ends it, as its end tag may be left out.
+_IN_HEAD = frozenset("html head title base link meta style script noscript template".split())
 #: What an element ends by starting, and the elements that stop the search for it.
 _ENDS = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr td th", "table"), "td": ("td th", "tr table"),
          "th": ("td th", "tr table"), "option": ("option", "select"), "body": ("head", "html")}
@@ -79,7 +81,13 @@ class PageTree(HTMLParser):
                 return None
         return None
 
+    def _leave_head(self) -> None:
+        if self.nodes[self._open[-1]].tag == "head":
+            self._close_down_to(len(self._open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self._silent and tag not in _IN_HEAD:
+            self._leave_head()
         if tag == "br":
             return self.handle_data(" ")
         if tag not in _BLOCK and tag not in _SILENT:
@@ -116,6 +124,8 @@ class PageTree(HTMLParser):
     _link = False
 
     def handle_data(self, data: str) -> None:
+        if self._silent and data.strip():
+            self._leave_head()
         if self._silent:
             return
         if self._run < 0:

@@ -49,7 +49,7 @@ def length_partition(signature_set: Column, least: float) -> Column:
     return F.floor(F.log(F.size(signature_set).cast("double")) / F.log(F.lit(1 / least)))
 
 
-def likeness(one: Column, other: Column, least: float = 0.1) -> Column:
+def likeness(one: Column, other: Column, least: float = 0.001) -> Column:
     """The Jaccard likeness (0 to 1) of two signature sets; less than `least` counts as 0.
 
     The sets are intersected only if they lie in neighbouring length partitions and the shorter is

@@ -220,6 +220,22 @@ def test_main_text_of_several_layouts(spark):
     assert [r[0] for r in got] == ["Title One & two three, a sentence. Of.", "A real sentence stands here, and more of it.", "", "", ""]
 
 
+def test_main_text_without_optional_tags(spark):
+    """Pages may leave out the end of the head, the body and other tags that follow from the context."""
+    article = "<article><p>A real sentence stands here, and more of it.<p>And another one, quite as real.</article>"
+    heads = ["<head><title>T</title>", "<html><head><meta charset=utf-8><title>T</title><style>p {}</style><link rel=x>", "<head><noscript><img src=x></noscript></head><body>",
+             "<!doctype html><title>T</title>", "<html><head><script>let a = '<article>'</script><template><p>No.</template>"]
+    pages_table = spark.createDataFrame([(h + article,) for h in heads], "html string")
+    assert {r[0] for r in pages_table.select(pages.main_text("html", pages.fit())).collect()} == {"A real sentence stands here, and more of it. And another one, quite as real."}
+
+
+def test_small_likeness_is_told(spark):
+    words = [f"w{i}" for i in range(400)]
+    pair = spark.createDataFrame([(" ".join(words), " ".join(words[:20] + [f"v{i}" for i in range(380)])), ("one two", "three four")], "a string, b string")
+    shared, none = [r[0] for r in pair.select(spotsigs.likeness(spotsigs.signatures(F.col("a")), spotsigs.signatures(F.col("b")))).collect()]
+    assert 0.02 < shared < 0.03 and none == 0
+
+
 def test_empty_tables_give_empty_results(spark, vocabulary):
     none = table(spark, []).limit(0)
     items = spark.createDataFrame([], "item_id string, text string")
