@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from booksmith.llm import contamination, disclosure, language, pages, periods, quality, repeats, simhash, spotsigs, tokens, toxicity, url_filters, whitening
-from booksmith.llm.adjacent import with_next_text
 from booksmith.session import table_path
 
 ADDRESS_RULES = [url_filters.Rule(url_filters.ALLOW, "com/"), url_filters.Rule(url_filters.BLOCK, "example.com/en/"),
@@ -99,19 +98,12 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.3).cast("int").alias("predicted"), "found.spans"))
 
 
-def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's fingerprint, and its likeness to an edited copy and to the next document.
-
-    The edit replaces the last quarter of the text by the beginning of the next document.
-    """
-    docs = with_next_text(_table(spark, tables_dir, "documents"))
-    quarter = F.floor(F.col("n_chars") / 4).cast("int")
-    edited = F.concat(F.left("text", (F.col("n_chars") - quarter).cast("int")), F.left("next_text", quarter))
-    sets = (docs.withColumn("edited", edited)
-            .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), spotsigs.signatures(F.col("text")).alias("own"),
-                    spotsigs.signatures(F.col("edited")).alias("changed"), spotsigs.signatures(F.col("next_text")).alias("following")))
-    return sets.select("doc_id", "n_chars", "edited_sha256", spotsigs.as_text(F.col("own")).alias("fingerprint"), spotsigs.as_text(F.col("changed")).alias("edited_fingerprint"),
-                       spotsigs.likeness(F.col("own"), F.col("changed")).alias("near_edited"), spotsigs.likeness(F.col("own"), F.col("following")).alias("near_next"))
+def compare_versions(docs: DataFrame) -> DataFrame:
+    """Fingerprints of `text` and of its `edited` version, and how like the first is to that version and to `next_text`."""
+    sets = docs.select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+                       *[spotsigs.signatures(F.col(c)).alias(f"{c}_set") for c in ("text", "edited", "next_text")])
+    return sets.select("doc_id", "n_chars", "edited_sha256", spotsigs.as_text(F.col("text_set")).alias("fingerprint"), spotsigs.as_text(F.col("edited_set")).alias("edited_fingerprint"),
+                       spotsigs.likeness(F.col("text_set"), F.col("edited_set")).alias("near_edited"), spotsigs.likeness(F.col("text_set"), F.col("next_text_set")).alias("near_next"))
 
 
 def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
