@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from booksmith.operators import backtest, categorise, dedup, ids, ingest, reconcile, rules
+from booksmith.plans import late_rows
 from booksmith.plans import refresh as refresh_plan
 from booksmith.schemas import ACCOUNTS_HEADERS, BALANCES_HEADERS, FEED_HEADERS, LEDGER_COLUMNS, REFRESHED_COLUMNS
-from booksmith.sources import csv_cells, csv_files, tables
+from booksmith.session import new_output_dir
+from booksmith.sources import csv_cells, csv_files, monthly_store, tables
+from booksmith.streaming.store import last_batch
 
 
 def load_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,3 +161,16 @@ def refresh_from_exports_folder(spark: SparkSession, tables_dir: str, output_dir
         output_dir=output_dir,
     )
     return result.ledger.select(*REFRESHED_COLUMNS)
+
+
+def book_late_rows(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """The ledger kept by month, once transactions that came too late for the refresh are booked.
+
+    A store that is given and holds a ledger is added to; else it starts as the ledger table.
+    """
+    store = store or new_output_dir(spark, "monthly-ledger")
+    if last_batch(spark, store) < 0:
+        monthly_store.add_rows(tables.read_ledger(spark, tables_dir), store)
+    known = rules.learn_rules(monthly_store.read_months(spark, store))
+    late_rows.book_late_rows(spark, store, tables.read_feed(spark, tables_dir), tables.read_accounts(spark, tables_dir), known)
+    return monthly_store.read_months(spark, store).select(*LEDGER_COLUMNS)
