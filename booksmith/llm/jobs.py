@@ -74,7 +74,8 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and places of personal values in every document, and of the terms that reveal them."""
     found = disclosure.find_disclosures(_table(spark, tables_dir, "documents").select("doc_id", "text")).select("doc_id", "spans")
     values = F.filter("spans", lambda s: s["kind"] < len(disclosure.PATTERNS))
-    counts = [F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(disclosure.PATTERNS)]
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size("spans") - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(disclosure.PATTERNS)]
     return found.select("doc_id", *counts, F.sha2(_listed(values), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
 
 
