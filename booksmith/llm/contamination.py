@@ -1,8 +1,8 @@
 """Passages of benchmark items in a corpus, found through a positional inverted index.
 
-Every window of an item is looked up by the rarest of its words. Only these words' postings (word,
-document, position) leave the corpus scan. A posting less the word's offset in the window is where the
-window would start in the document; the window's other words are then compared from there.
+The postings (word, document, position) of all words that items use are stored once. Every window of an
+item is looked up by the rarest of its words: a posting less the word's offset in the window is where the
+window would start. These starts are then intersected with the postings of the window's other words.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from booksmith.llm.expressions import lower_ascii
-from booksmith.llm.sizes import broadcast_if_small
+from booksmith.llm.sizes import broadcast_if_small, is_small
 from booksmith.llm.staging import staged
 
 _GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -30,15 +30,46 @@ def item_windows(items: DataFrame, window: int) -> DataFrame:
             .select("item_id", F.slice("words", F.col("start"), window).alias("phrase")).distinct())
 
 
-def phrase_lookups(phrases: DataFrame, docs: DataFrame) -> DataFrame:
-    """For each phrase its rarest word in the corpus, `term`, and that word's `offset` from the start."""
-    terms = phrases.select("phrase", F.posexplode("phrase").alias("offset", "term"))
-    wanted = broadcast_if_small(staged(terms.select("term").distinct(), "terms"))
-    counts = (docs.select(F.explode(words_of(F.col("text"))).alias("term")).join(wanted, "term").groupBy("term").count())
+def stored_postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """The positional index: `doc` (`doc_id`, `text_hash`), `term` and `position`, from 0, in the shared folder.
+
+    It is written straight from the scan, without a shuffle. It holds the words listed in `terms`, or every
+    word of the corpus if that list is too long for all executors to hold.
+    """
+    doc = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc")
+    postings = docs.select(doc, F.posexplode(words_of(F.col("text"))).alias("position", "term"))
+    return staged(postings.join(F.broadcast(terms), "term", "left_semi") if is_small(terms) else postings, "postings")
+
+
+def ranked_terms(phrases: DataFrame, postings: DataFrame) -> DataFrame:
+    """For each phrase its `terms` (`count` in the corpus, `term`, `offset` from the start), rarest first."""
+    terms = phrases.select("phrase_id", F.posexplode("phrase").alias("offset", "term"))
+    counted = terms.join(postings.groupBy("term").count(), "term", "left")
     # A word that the corpus lacks rules its phrases out.
-    return (terms.join(counts, "term", "left").groupBy("phrase")
-            .agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "term", "offset")).alias("rarest"))
-            .where("rarest.count > 0").select("phrase", "rarest.term", "rarest.offset"))
+    return (counted.groupBy("phrase_id").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "term", "offset"))).alias("terms"))
+            .where(F.col("terms")[0]["count"] > 0))
+
+
+def intersect(starts: DataFrame, postings: DataFrame, lookups: DataFrame, most_terms: int, window: int, slack: int) -> DataFrame:
+    """The `starts` (`doc`, `phrase_id`, `start`) where the phrase's `most_terms` rarest words stand in place.
+
+    `exact` tells whether each has its own place, or is only met within `slack` words around the window.
+    """
+    own = F.col("start") + F.col("part.offset")
+    around = F.greatest(F.col("start") - slack, F.lit(0))
+    places = [F.struct(F.lit(True).alias("exact"), own.alias("first"), own.alias("last"))]
+    if slack:
+        places.append(F.struct(F.lit(False).alias("exact"), around.alias("first"), (around + F.size("terms") + 2 * slack - 1).alias("last")))
+    # Positions are met by blocks, so that a common word of a long text isn't compared with all its places.
+    block = window + 2 * slack if slack else 1
+    found = ["doc", "phrase_id", "start"]
+    wanted = (starts.join(lookups, "phrase_id").select(*found, "terms", F.explode(F.slice("terms", 1, most_terms)).alias("part"))
+              .select(*found, F.least(F.size("terms"), F.lit(most_terms)).alias("needed"), "part.offset", "part.term", F.inline(F.array(*places)))
+              .withColumn("block", F.explode(F.sequence(F.floor(F.col("first") / block), F.floor(F.col("last") / block)))))
+    met = (postings.withColumn("block", F.floor(F.col("position") / block))
+           .join(broadcast_if_small(staged(wanted, "wanted")), ["doc", "term", "block"]).where("position between first and last"))
+    return (met.groupBy(*found, "needed", "exact").agg(F.size(F.collect_set("offset")).alias("terms")).where("terms = needed")
+            .groupBy(*found).agg(F.max("exact").alias("exact")))
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, slack: int = 0) -> DataFrame:
@@ -49,17 +80,18 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, slack: in
     the window stand in any order within `slack` words around it; `exact` tells them apart. Texts that
     are null or have no words match nothing; repeated rows match once.
     """
-    phrases = item_windows(items, window).select("phrase").distinct()
-    lookups = broadcast_if_small(staged(phrase_lookups(phrases, docs), "lookups"))
-    indexed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words_of(F.col("text")).alias("words"))
-    start = F.col("position") - F.col("offset")
-    exact = (start >= 0) & (F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("phrase")) == F.col("phrase"))
-    around = F.slice("words", F.greatest(start - slack, F.lit(0)) + 1, F.size("phrase") + 2 * slack)
-    matched = exact | (F.size(F.array_except("phrase", around)) == 0) if slack else exact
-    return (indexed.select("doc_id", "text_hash", "words", F.posexplode("words").alias("position", "term"))
-            .join(lookups, "term").where(matched)
-            .select("doc_id", "text_hash", F.greatest(start, F.lit(0)).alias("start"), F.size("phrase").alias("length"), "phrase", exact.alias("exact"))
-            .distinct())
+    distinct = item_windows(items, window).select("phrase").distinct()
+    phrases = broadcast_if_small(staged(distinct.withColumn("phrase_id", F.monotonically_increasing_id()), "phrases"))
+    postings = stored_postings(docs, staged(phrases.select(F.explode("phrase").alias("term")).distinct(), "terms"))
+    lookups = broadcast_if_small(staged(ranked_terms(phrases, postings), "lookups"))
+    rarest = lookups.select("phrase_id", F.col("terms")[0]["term"].alias("term"), F.col("terms")[0]["offset"].alias("offset"))
+    starts = (postings.join(rarest, "term").select("doc", "phrase_id", (F.col("position") - F.col("offset")).alias("start"))
+              .where(F.lit(slack > 0) | (F.col("start") >= 0)).distinct())
+    # Two words rule out most starts, so that few are left to be looked up by all words.
+    for most_terms in (2, window):
+        starts = intersect(starts, postings, lookups, most_terms, window, slack)
+    return (starts.join(phrases, "phrase_id")
+            .select("doc.doc_id", "doc.text_hash", F.greatest("start", F.lit(0)).alias("start"), F.size("phrase").alias("length"), "phrase", "exact").distinct())
 
 
 def covered_words(ranges: Column) -> Column:

@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 200_000
 
 
+def is_small(stored: DataFrame, most_rows: int = BROADCAST_ROWS) -> bool:
+    """Whether a stored table has at most `most_rows` rows."""
+    return stored.limit(most_rows + 1).count() <= most_rows
+
+
 def broadcast_if_small(stored: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Marks a stored table for broadcasting if it has at most `most_rows` rows; a larger one is left to a shuffle join."""
-    return F.broadcast(stored) if stored.limit(most_rows + 1).count() <= most_rows else stored
+    return F.broadcast(stored) if is_small(stored, most_rows) else stored
