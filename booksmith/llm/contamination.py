@@ -14,6 +14,8 @@ from booksmith.llm.expressions import lower_ascii
 from booksmith.llm.sizes import broadcast_if_small, is_small
 from booksmith.llm.staging import staged
 
+#: Terms or documents (a word or two numbers each) that every executor can hold, under 100 MB.
+KEYS_BROADCAST = 1_000_000
 _GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -50,10 +52,12 @@ def ranked_terms(phrases: DataFrame, postings: DataFrame) -> DataFrame:
             .where(F.col("terms")[0]["count"] > 0))
 
 
-def intersect(starts: DataFrame, postings: DataFrame, lookups: DataFrame, most_terms: int, window: int, slack: int) -> DataFrame:
+def intersect(starts: DataFrame, postings: DataFrame, lookups: DataFrame, most_terms: int, narrow_by: str, window: int, slack: int) -> DataFrame:
     """The `starts` (`doc`, `phrase_id`, `start`) where the phrase's `most_terms` rarest words stand in place.
 
     `exact` tells whether each has its own place, or is only met within `slack` words around the window.
+    Only postings of the wanted terms or documents (`narrow_by` "term" or "doc") are shuffled, if their
+    list is one that all executors can hold, else all postings.
     """
     own = F.col("start") + F.col("part.offset")
     around = F.greatest(F.col("start") - slack, F.lit(0))
@@ -66,8 +70,12 @@ def intersect(starts: DataFrame, postings: DataFrame, lookups: DataFrame, most_t
     wanted = (starts.join(lookups, "phrase_id").select(*found, "terms", F.explode(F.slice("terms", 1, most_terms)).alias("part"))
               .select(*found, F.least(F.size("terms"), F.lit(most_terms)).alias("needed"), "part.offset", "part.term", F.inline(F.array(*places)))
               .withColumn("block", F.explode(F.sequence(F.floor(F.col("first") / block), F.floor(F.col("last") / block)))))
+    wanted = staged(wanted, "wanted")
+    keys = staged(wanted.select(narrow_by).distinct(), "wanted-keys")
+    if is_small(keys, KEYS_BROADCAST):
+        postings = postings.join(F.broadcast(keys), narrow_by, "left_semi")
     met = (postings.withColumn("block", F.floor(F.col("position") / block))
-           .join(broadcast_if_small(staged(wanted, "wanted")), ["doc", "term", "block"]).where("position between first and last"))
+           .join(broadcast_if_small(wanted), ["doc", "term", "block"]).where("position between first and last"))
     return (met.groupBy(*found, "needed", "exact").agg(F.size(F.collect_set("offset")).alias("terms")).where("terms = needed")
             .groupBy(*found).agg(F.max("exact").alias("exact")))
 
@@ -87,9 +95,9 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, slack: in
     rarest = lookups.select("phrase_id", F.col("terms")[0]["term"].alias("term"), F.col("terms")[0]["offset"].alias("offset"))
     starts = (postings.join(rarest, "term").select("doc", "phrase_id", (F.col("position") - F.col("offset")).alias("start"))
               .where(F.lit(slack > 0) | (F.col("start") >= 0)).distinct())
-    # Two words rule out most starts, so that few are left to be looked up by all words.
-    for most_terms in (2, window):
-        starts = intersect(starts, postings, lookups, most_terms, window, slack)
+    # Two rare words rule out most starts, so that common words are looked up in few documents only.
+    for most_terms, narrow_by in ((2, "term"), (window, "doc")):
+        starts = intersect(starts, postings, lookups, most_terms, narrow_by, window, slack)
     return (starts.join(phrases, "phrase_id")
             .select("doc.doc_id", "doc.text_hash", F.greatest("start", F.lit(0)).alias("start"), F.size("phrase").alias("length"), "phrase", "exact").distinct())
 
