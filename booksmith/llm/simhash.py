@@ -113,7 +113,8 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     blocks = (postings.groupBy("positions", "bytes").count().where("count > 1")
               .select("positions", "bytes", F.ceil(F.col("count") / LIST_BLOCK).cast("int").alias("blocks")))
     own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int")
-    dealt = (postings.join(blocks, ["positions", "bytes"])
+    # Spark judges the postings by the size of the stored fingerprints, a small part of theirs, and would broadcast them.
+    dealt = (postings.hint("merge").join(blocks, ["positions", "bytes"])
              .select("positions", "bytes", "fingerprint", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("against"))
              .groupBy("positions", "bytes", F.least("own", "against").alias("one"), F.greatest("own", "against").alias("two"))
              .agg(F.collect_list("fingerprint").alias("prints")).where(F.size("prints") > 1))

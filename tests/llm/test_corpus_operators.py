@@ -246,3 +246,11 @@ def test_empty_tables_give_empty_results(spark, vocabulary):
     assert [r.count() for r in results] == [0] * len(results)
     one = table(spark, ["some text"])
     assert one.select(quality.score("text", quality.train(labelled))).first()[0] == 0.5
+
+
+def test_postings_of_stored_fingerprints_are_not_broadcast(spark, tmp_path, capsys):
+    # Made-up fingerprints in a small file, as Spark sees their size before the join.
+    spark.range(1000).select(F.xxhash64("id").alias("fingerprint")).write.parquet(str(tmp_path / "prints"))
+    simhash.fingerprint_links(spark.read.parquet(str(tmp_path / "prints"))).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
