@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text worked on at once.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 #: The white space that parts words: tab to carriage return, and the blank.
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True

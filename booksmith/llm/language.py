@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from booksmith.llm.batches import row_sums, text_blocks
+from booksmith.llm.batches import release_memory, row_sums, text_blocks
 from booksmith.llm.training import labelled_sample
 
 UNDETERMINED = "und"
@@ -26,6 +26,15 @@ _LETTER = np.zeros(256, dtype=bool)
 _LETTER[65:91] = _LETTER[97:123] = _LETTER[128:] = True
 
 
+#: Texts lower-cased at once, so that a task needs no second copy of a whole batch.
+LOWERED_ROWS = 500
+
+
+def _lowered_blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for first in range(0, len(texts), LOWERED_ROWS):
+        yield from text_blocks(pc.utf8_lower(pc.fill_null(texts.slice(first, LOWERED_ROWS), "")))
+
+
 def subword_buckets(data: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each subword length, the hash buckets of a block's subwords and their row bounds.
 
@@ -66,7 +75,7 @@ class LanguageModel:
     def logits(self, texts: pa.Array) -> np.ndarray:
         """One row per text and one column per language, before calibration."""
         found = [np.zeros((0, len(self.languages)))]
-        for data, rows in text_blocks(pc.utf8_lower(pc.fill_null(texts, ""))):
+        for data, rows in _lowered_blocks(texts):
             total, count = np.zeros((len(rows) - 1, len(self.languages))), np.zeros(len(rows) - 1)
             for buckets, bounds in subword_buckets(data, rows):
                 total += row_sums(self.weights[buckets], bounds)
@@ -87,13 +96,14 @@ def _subword_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """The buckets of each text's subwords and how often each occurs, as two- and four-byte numbers."""
     for texts in batches:
         buckets, counts = [], []
-        for data, rows in text_blocks(pc.utf8_lower(texts)):
+        for data, rows in _lowered_blocks(texts):
             parts = list(subword_buckets(data, rows))
             for i in range(len(rows) - 1):
                 found = np.unique(np.concatenate([np.zeros(0, np.int64), *[b[at[i]:at[i + 1]] for b, at in parts]]), return_counts=True)
                 buckets.append(found[0].astype(np.uint16).tobytes())
                 counts.append(found[1].astype(np.uint32).tobytes())
         yield pa.StructArray.from_arrays([pa.array(buckets, pa.binary()), pa.array(counts, pa.binary())], ["buckets", "counts"])
+    release_memory()
 
 
 def fit(examples: list[tuple[np.ndarray, np.ndarray]], labels: list[str], dimensions: int = 16, epochs: int = 8, rate: float = 0.5,
@@ -168,5 +178,6 @@ def identify(text: Column | str, model: LanguageModel) -> Column:
             score = np.where(lettered, chances.max(axis=1, initial=0), 0.0)
             yield pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score), pa.array(~lettered | (score < model.least_score))],
                                              ["language", "score", "rejected"])
+        release_memory()
 
     return identified(text)

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from booksmith.llm.batches import LOWER, row_sums, text_blocks, word_bounds
+from booksmith.llm.batches import LOWER, release_memory, row_sums, text_blocks, word_bounds
 from booksmith.llm.components import connected_components
 from booksmith.llm.staging import staged
 
@@ -78,6 +78,7 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
         for texts in batches:
             found = [fingerprints_of(data, rows, shingle_words) for data, rows in text_blocks(texts)]
             yield pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64))
+        release_memory()
 
     return fingerprinted(text)
 

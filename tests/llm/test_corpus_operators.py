@@ -254,3 +254,14 @@ def test_postings_of_stored_fingerprints_are_not_broadcast(spark, tmp_path, caps
     simhash.fingerprint_links(spark.read.parquet(str(tmp_path / "prints"))).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
+def test_languages_copy_only_a_part_of_a_batch_at_once(monkeypatch):
+    lower, lowered = language.pc.utf8_lower, []
+    monkeypatch.setattr(language.pc, "utf8_lower", lambda texts: lowered.append(len(texts)) or lower(texts))
+    weights = np.random.default_rng(7).normal(size=(language.BUCKETS, 2)).astype(np.float32)
+    model = language.LanguageModel(("de", "en"), weights, np.zeros(2), 1.0, 0.0)
+    texts = pa.array([None if i % 97 == 0 else f"Wort {i} WORD" * (i % 5) for i in range(1200)])
+    whole = model.logits(texts)
+    assert max(lowered) < len(texts)
+    assert np.array_equal(whole, np.concatenate([model.logits(texts.slice(i, 1)) for i in range(len(texts))]))
