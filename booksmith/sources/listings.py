@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
@@ -17,6 +18,8 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 SCHEMA = "folder string, name string, modified timestamp, size bigint"
 _BATCH_FILES = 10_000
+# Starting a task takes longer than listing a usual folder, so a task lists up to this many.
+_TASK_FOLDERS = 256
 
 
 def local_path(path: str) -> str:
@@ -35,23 +38,27 @@ class FolderListing(DataSource):
         return SCHEMA
 
     def reader(self, schema) -> DataSourceReader:
-        return _FolderReader(local_path(self.options["path"]))
+        return _FolderReader(local_path(self.options["path"]), int(self.options.get("minTasks", 1)))
 
 
 class _FolderReader(DataSourceReader):
-    """One task for each folder right under the root, and one for the root's own files."""
+    """The folders right under the root, shared out over tasks, and a task for the root's own files."""
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, min_tasks: int):
         self.root = root
+        self.min_tasks = min_tasks
 
     def partitions(self) -> list[InputPartition]:
         with os.scandir(self.root) as entries:
-            return [InputPartition(""), *(InputPartition(e.name) for e in entries if e.is_dir(follow_symlinks=False))]
+            folders = [e.name for e in entries if e.is_dir(follow_symlinks=False)]
+        # Every n-th folder, so that large folders made one after the other don't meet in one task.
+        tasks = min(len(folders), max(self.min_tasks, -(-len(folders) // _TASK_FOLDERS)))
+        return [InputPartition([""]), *(InputPartition(folders[i::tasks]) for i in range(tasks))]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         found: list[tuple[str, str, int, int]] = []
-        for folder, below, names in os.walk(os.path.join(self.root, partition.value)):
-            if not partition.value:
+        for folder, below, names in chain.from_iterable(os.walk(os.path.join(self.root, top)) for top in partition.value):
+            if partition.value == [""]:
                 below.clear()
             for name in names:
                 try:
@@ -79,7 +86,7 @@ def list_folders(spark: SparkSession, path: str) -> DataFrame:
     Times are cut to milliseconds, as cloud folders tell them. A file right in `path` has the folder `.`.
     """
     spark.dataSource.register(FolderListing)
-    return (spark.read.format("folder_listing").load(path)
+    return (spark.read.format("folder_listing").option("minTasks", 2 * spark.sparkContext.defaultParallelism).load(path)
             .select(F.col("folder").alias("folder_id"), "name", F.date_trunc("millisecond", "modified").alias("modified"), "size"))
 
 

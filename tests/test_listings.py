@@ -23,3 +23,12 @@ def test_every_file_is_listed(spark, tmp_path):
     assert list_folders(spark, str(tmp_path / "empty")).collect() == []
     cloud = spark.createDataFrame([("1", "books", "_hidden.xlsx", "2024-01-01T00:00:00Z", False)], "file_id string, folder_id string, title string, modified_date string, trashed boolean")
     assert match_manifests(cloud, list_folders(spark, str(tmp_path))).count() == 1
+
+
+def test_many_folders_share_tasks(spark, tmp_path):
+    for i in range(300):
+        (tmp_path / f"{i}").mkdir()
+        (tmp_path / f"{i}" / "file").touch()
+    listed = list_folders(spark, str(tmp_path))
+    assert {r.folder_id for r in listed.collect()} == {f"{i}" for i in range(300)} and listed.count() == 300
+    assert listed.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism + 1
