@@ -154,14 +154,10 @@ def export_overlap(feed: DataFrame) -> DataFrame:
 
 def ledger_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Transactions whose row count a refresh changed: added, removed or resized."""
-    b = before.groupBy(*DEDUP_KEYS).agg(F.count(F.lit(1)).alias("n_before")).alias("b")
-    a = after.groupBy(*DEDUP_KEYS).agg(F.count(F.lit(1)).alias("n_after")).alias("a")
-    cond = [F.col(f"b.{k}").eqNullSafe(F.col(f"a.{k}")) for k in DEDUP_KEYS]
-    joined = b.join(a, cond, "full_outer")
-    n_before = F.coalesce(F.col("b.n_before"), F.lit(0)).cast("long")
-    n_after = F.coalesce(F.col("a.n_after"), F.lit(0)).cast("long")
-    return (joined.select(*[F.coalesce(F.col(f"b.{k}"), F.col(f"a.{k}")).alias(k) for k in DEDUP_KEYS],
-                          n_before.alias("n_before"), n_after.alias("n_after"))
+    # Both sides are counted in one grouping, so every transaction is shuffled only once.
+    sides = before.select(*DEDUP_KEYS, F.lit(1).alias("_before"), F.lit(0).alias("_after")) \
+        .unionByName(after.select(*DEDUP_KEYS, F.lit(0).alias("_before"), F.lit(1).alias("_after")))
+    return (sides.groupBy(*DEDUP_KEYS).agg(F.sum("_before").alias("n_before"), F.sum("_after").alias("n_after"))
             .where(F.col("n_before") != F.col("n_after"))
             .withColumn("change", F.when(F.col("n_before") == 0, F.lit("added"))
                         .when(F.col("n_after") == 0, F.lit("removed")).otherwise(F.lit("resized"))))
