@@ -198,7 +198,7 @@ def hot_items(ledger: DataFrame, min_share: float = 0.01) -> DataFrame:
 def respelled_duplicates(ledger: DataFrame) -> DataFrame:
     """Transactions booked under several spellings of an item that differ only in case or spacing."""
     folded = F.trim(F.regexp_replace(F.lower("item"), r"\s+", " "))
-    return (ledger.groupBy("txn_date", "account", "signed_amount", folded.alias("folded_item"), "item").agg(F.count(F.lit(1)).alias("n"))
-            .groupBy("txn_date", "account", "signed_amount", "folded_item")
-            .agg(F.count("item").alias("n_spellings"), F.sum("n").alias("n_rows"))
+    # The spellings of one folded item are few, and grouping them as a set needs a single shuffle.
+    return (ledger.groupBy("txn_date", "account", "signed_amount", folded.alias("folded_item"))
+            .agg(F.size(F.collect_set("item")).cast("long").alias("n_spellings"), F.count("item").alias("n_rows"))
             .where("n_spellings > 1"))
