@@ -95,3 +95,16 @@ def test_repeated_accounts_across_stored_files_are_refused(spark):
     stored = spark.createDataFrame([("1", content), ("2", content)], "file_name string, content string")
     with pytest.raises(RepeatedKeyError):
         tables.reject_repeated(tables.clean_accounts(csv_cells.read_csv_cells(stored, ACCOUNTS_HEADERS)), "account", "accounts")
+
+
+def test_headers_of_a_few_files_need_no_job(spark, tmp_path):
+    for n in range(2):
+        (tmp_path / f"{n}.csv").write_text(HEADER + "2024-06-01,Card,Cafe,,,-1\n")
+    (tmp_path / "empty.csv").write_text("")
+    spark.sparkContext.setJobGroup("few headers", "")
+    try:
+        found = csv_files.scan_feed(spark, [f"file:{path}" for path in tmp_path.iterdir()])
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("few headers")
+    finally:
+        spark.sparkContext.setJobGroup("", "")
+    assert found.count() == 2
