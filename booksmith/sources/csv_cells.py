@@ -23,17 +23,21 @@ def read_csv_cells(files: DataFrame, headers: dict[str, str], name: str = "file_
     is null. Blank lines are skipped. Only the distinct header lines come to the driver.
     """
     text = F.regexp_replace(F.coalesce(F.col(content), F.lit("")), "^\ufeff", "")
-    split = files.select(name, *[c for c in keep if c != name], F.regexp_extract_all(text, F.lit(_RECORD), F.lit(0)).alias("_records"))
-    split = split.withColumn("_header", F.coalesce(F.get("_records", F.lit(0)), F.lit("")))
+    split = files.select(name, *[c for c in keep if c != name], text.alias("_text"), F.regexp_extract(text, _RECORD, 0).alias("_header"))
     orders = {r["_header"]: header_names(r["_header"]) for r in split.groupBy("_header").agg(F.min(name).alias("file")).collect()
               if _complete(header_names(r["_header"]), headers, r["file"])}
     width = max(map(len, orders.values()), default=1)
     # Where each column stands in this file, from 0.
     places = [F.coalesce(*[F.when(F.col("_header") == line, names.index(h)) for line, names in orders.items()], F.lit(None).cast("int")).alias(f"_at_{n}")
               for n, h in headers.items()]
-    records = split.select(*keep, *places, F.explode(F.slice("_records", F.lit(2), F.greatest(F.size("_records"), F.lit(1)))).alias("_record"))
-    parsed = F.from_csv("_record", ", ".join(f"_c{i} string" for i in range(width)), _OPTIONS)
-    fields = records.withColumn("_parsed", parsed).withColumn("_fields", F.array(*[F.col(f"_parsed._c{i}") for i in range(width)]))
+    # The table can be one small Parquet file with many long texts, so they are dealt out before they are taken apart.
+    dealt = split.repartition(name).select(*keep, *places, F.regexp_extract_all("_text", F.lit(_RECORD), F.lit(0)).alias("_records"))
+    parsed = F.transform(F.slice("_records", F.lit(2), F.greatest(F.size("_records"), F.lit(1))),
+                         lambda record: F.from_csv(record, F.lit(", ".join(f"_c{i} string" for i in range(width))), _OPTIONS))
+    # An outer explode: for a plain one Spark adds a filter, which would take every text apart several times more.
+    # Records are parsed below it, so filters on their values don't parse them again.
+    fields = dealt.select(*keep, *[f"_at_{n}" for n in headers], F.explode_outer(parsed).alias("_parsed")).where(F.col("_parsed").isNotNull())
+    fields = fields.withColumn("_fields", F.array(*[F.col(f"_parsed._c{i}") for i in range(width)]))
     return fields.select(*[F.get("_fields", F.col(f"_at_{n}")).alias(n) for n in headers], *keep)
 
 

@@ -97,6 +97,15 @@ def test_repeated_accounts_across_stored_files_are_refused(spark):
         tables.reject_repeated(tables.clean_accounts(csv_cells.read_csv_cells(stored, ACCOUNTS_HEADERS)), "account", "accounts")
 
 
+def test_stored_files_are_taken_apart_once(spark):
+    # Made-up files, asked for some of their records.
+    stored = spark.createDataFrame([("a.csv", "Account,Balance,Last Updated\nx,1,2024-01-02\ny,2,2024-01-03\n")], "file_name string, content string")
+    found = tables.clean_balances(csv_cells.read_csv_cells(stored, BALANCES_HEADERS)).where("as_of > date'2024-01-02'")
+    assert [r.account for r in found.collect()] == ["y"]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == 1 and plan.count("from_csv(") == 1
+
+
 def test_headers_of_a_few_files_need_no_job(spark, tmp_path):
     for n in range(2):
         (tmp_path / f"{n}.csv").write_text(HEADER + "2024-06-01,Card,Cafe,,,-1\n")
